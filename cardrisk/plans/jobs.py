@@ -206,3 +206,58 @@ def feature_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 
+
+
+# ---------------------------------------------------------------- incremental load
+
+
+def load_files_in_batches(spark: SparkSession, raw: DataFrame, target: str, ledger: str, batches: int) -> DataFrame:
+    """Apply delivered files to the feature table batch by batch.
+
+    Files are taken in load order and cut into ``batches`` consecutive
+    groups.  For each group, files already in the ledger are skipped; the
+    table is rebuilt over every loaded file (medians, card ranks and windows
+    depend on all rows, so earlier rows may change) and published as a new
+    version, then the ledger records the group's files.  A restart, or a file
+    offered again, applies nothing twice: the ledger says what is loaded,
+    and a rebuild over the same files publishes the same table.
+    """
+    from pyspark.sql import Window
+
+    from cardrisk.plans.etl import transactions_clean
+    from cardrisk.sources.sinks import current_version
+
+    files = raw.groupBy("source_file").agg(F.min("raw_loaded_at").alias("loaded_at"))
+    order = Window.orderBy("loaded_at", "source_file")
+    files = files.withColumn("batch", F.ntile(batches).over(order)).persist()
+    for b in range(1, batches + 1):
+        offered = files.where(F.col("batch") == b).select("source_file", "loaded_at")
+        if current_version(spark, ledger) is not None:
+            known = read_published(spark, ledger)
+            fresh = offered.join(known.select("source_file"), "source_file", "left_anti")
+        else:
+            known = None
+            fresh = offered
+        if fresh.count() == 0:
+            continue
+        loaded = fresh if known is None else known.unionByName(fresh)
+        rows = raw.join(loaded.select("source_file"), "source_file", "left_semi")
+        publish_transactions_clean(transactions_clean(rows), target)
+        publish_table(loaded.coalesce(1), ledger)
+    files.unpersist()
+    return read_published(spark, target).select(*CLEAN_COLUMNS)
+
+
+def incremental_file_load(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
+    """Load the delivered files into the feature table in successive batches.
+
+    After every batch the published table equals a full build over the files
+    loaded so far; after the last it equals the full build over all files.
+    """
+    import uuid
+
+    raw = read_raw_transactions(spark, data_dir)
+    run = uuid.uuid4().hex[:10]
+    target = target_for(spark, data_dir, f"incremental/{run}/transactions_clean")
+    ledger = target_for(spark, data_dir, f"incremental/{run}/loaded_files")
+    return load_files_in_batches(spark, raw, target, ledger, batches)

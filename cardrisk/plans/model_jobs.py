@@ -135,7 +135,62 @@ def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return row
 
 
+def approx_minority_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate five nearest fraud training neighbours (random-projection blocks)."""
+    from cardrisk.operators.approx import approximate_neighbors
+
+    prepared = P.fixed_split_prepared(spark, data_dir)
+    fraud = prepared.train.where((F.col("label") == 1) & complete("scaled"))
+    return approximate_neighbors(fraud, k=5)
+
+
+def dashboard_report_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the nine dashboard reports as named CSV files with headers.
+
+    Each report becomes the current version at its name; the previous run's
+    file stops being current.  Returns one row per report: name, folder, rows.
+    """
+    from cardrisk.plans import jobs as J
+
+    run = P.modelling_run(spark, data_dir)
+    summary = P.performance_summary(run)
+    reports = {
+        "correlation_matrix_long": J.correlation_matrix_long(spark, data_dir),
+        "model_performance_summary": summary,
+        "rf_feature_importances": M.rank_importances(
+            ML.feature_importances(run.models["RandomForest"], MODEL_FEATURES)
+        ).select("feature", "importance"),
+        "xgb_feature_importances": M.rank_importances(
+            ML.feature_importances(run.models["GradientBoostedTrees"], MODEL_FEATURES)
+        ).select("feature", "importance"),
+        "fraud_summary_by_hour": J.fraud_summary_by_hour(spark, data_dir),
+        "fraud_summary_by_day": J.fraud_summary_by_day(spark, data_dir),
+        "fraud_summary_by_user": J.fraud_summary_by_card(spark, data_dir),
+        "kpi_summary": J.kpi_statistics(spark, data_dir)
+        .crossJoin(P.best_of(summary))
+        .withColumn("run_date", F.date_format(F.current_timestamp(), "yyyy-MM-dd HH:mm:ss")),
+        "feature_descriptions": J.feature_descriptions(spark, data_dir),
+    }
+    order = {
+        "correlation_matrix_long": None,
+        "fraud_summary_by_hour": ["date", "transaction_hour"],
+        "fraud_summary_by_day": ["date"],
+        "fraud_summary_by_user": ["card_id"],
+        "rf_feature_importances": [F.desc("importance"), "feature"],
+        "xgb_feature_importances": [F.desc("importance"), "feature"],
+    }
+    written = []
+    for name, df in reports.items():
+        df = df.persist()
+        path = export_csv(df, target_for(spark, data_dir, f"reports/{name}"), order_by=order.get(name))
+        written.append((name, path, df.count()))
+        df.unpersist()
+    return spark.createDataFrame(written, "report string, path string, rows long")
+
+
 __all__ = [
+    "approx_minority_neighbors",
+    "dashboard_report_export",
     "average_roc_auc",
     "best_model",
     "boosted_feature_importances",

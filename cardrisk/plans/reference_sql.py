@@ -318,3 +318,164 @@ SELECT r.source_file, COUNT(*) AS row_count, MIN(txn_id) AS first_txn_id, MAX(tx
   MAX(time_seconds) AS max_time_seconds
 FROM card_txn_raw r LEFT JOIN kept k ON r.source_file = k.source_file
 GROUP BY r.source_file"""
+
+# Columns of the correlation report, in order (amount, then the model features).
+_CORR_COLS = [
+    "amount", "transaction_amount_log", "transaction_hour", "is_night_transaction",
+    "transactions_per_user_last_24h", "avg_amount_last_7days",
+] + [f"v{i}" for i in range(1, 29)]
+
+
+def _corr_expr(a: str, b: str, same: bool) -> str:
+    both = f"({a} IS NOT NULL AND {b} IS NOT NULL)"
+    xa = f"CASE WHEN {both} THEN {a} END"
+    xb = f"CASE WHEN {both} THEN {b} END"
+    defined = f"count({xa}) >= 2 AND max({xa}) > min({xa}) AND max({xb}) > min({xb})"
+    value = "1.0" if same else f"greatest(-1.0, least(1.0, corr({xa}, {xb})))"
+    return f"CASE WHEN {defined} THEN {value} END"
+
+
+def _correlation_sql() -> str:
+    cols = {c: (f"CAST({c} AS INTEGER)" if c == "is_night_transaction" else c) for c in _CORR_COLS}
+    exprs = []
+    names = []
+    for j, b in enumerate(_CORR_COLS):
+        for i, a in enumerate(_CORR_COLS):
+            exprs.append(f"{_corr_expr(cols[a], cols[b], i == j)} AS \"p_{i}_{j}\"")
+            names.append((i, j, a, b))
+    values = ", ".join(f"({i}, {j}, '{a}', '{b}')" for i, j, a, b in names)
+    return (
+        _with(*_CLEAN_CHAIN)
+        + ",\nwide AS (SELECT "
+        + ",\n  ".join(exprs)
+        + " FROM clean),\nlong AS (FROM wide UNPIVOT INCLUDE NULLS (v FOR k IN ("
+        + ", ".join(f'"p_{i}_{j}"' for i, j, _, _ in names)
+        + "))),\n"
+        + f"pairs(i, j, variable_1, variable_2) AS (VALUES {values})\n"
+        + "SELECT p.variable_1, p.variable_2, CAST(l.v AS DOUBLE) AS correlation_value\n"
+        + "FROM pairs p JOIN long l ON l.k = 'p_' || p.i || '_' || p.j ORDER BY p.j, p.i"
+    )
+
+
+CORRELATION_MATRIX_LONG = _correlation_sql()
+
+STRONGEST_CORRELATIONS = (
+    "WITH corr_long AS ("
+    + CORRELATION_MATRIX_LONG.replace("ORDER BY p.j, p.i", "")
+    + "),\npos(name, idx) AS (VALUES "
+    + ", ".join(f"('{c}', {i})" for i, c in enumerate(_CORR_COLS))
+    + """)
+SELECT c.variable_1, c.variable_2, c.correlation_value,
+  CAST(row_number() OVER (ORDER BY abs(c.correlation_value) DESC, p1.idx, p2.idx) AS INTEGER) AS pair_rank
+FROM corr_long c JOIN pos p1 ON p1.name = c.variable_1 JOIN pos p2 ON p2.name = c.variable_2
+WHERE p1.idx < p2.idx AND c.correlation_value IS NOT NULL
+ORDER BY abs(c.correlation_value) DESC, p1.idx, p2.idx LIMIT 10"""
+)
+
+# Stand-in scorers on held-out rows (ids that are multiples of 4).
+_STAND_IN = """,
+test AS (SELECT * FROM clean WHERE id % 4 = 0),
+scores AS (
+  SELECT 'v14_score' AS name, id, class AS label, round_even(1.0 / (1.0 + exp(v14 + 3.0)) * 1000.0, 0) / 1000.0 AS p FROM test
+  UNION ALL
+  SELECT 'v12_score', id, class, round_even(1.0 / (1.0 + exp(v12 + 3.0)) * 1000.0, 0) / 1000.0 FROM test
+  UNION ALL
+  SELECT 'v4_score', id, class, round_even(1.0 / (1.0 + exp(3.0 - v4)) * 1000.0, 0) / 1000.0 FROM test
+),
+cm AS (
+  SELECT name,
+    count_if(label = 1 AND p > 0.5) AS tp, count_if(label = 0 AND p > 0.5) AS fp,
+    count_if(label = 1 AND NOT p > 0.5) AS fn, count_if(label = 0 AND NOT p > 0.5) AS tn
+  FROM scores GROUP BY name
+),
+metrics AS (
+  SELECT name, tp, fp, fn, tn,
+    coalesce(CAST(tp + tn AS DOUBLE) / NULLIF(tp + fp + fn + tn, 0), 0.0) AS accuracy,
+    coalesce(CAST(tp AS DOUBLE) / NULLIF(tp + fp, 0), 0.0) AS precision,
+    coalesce(CAST(tp AS DOUBLE) / NULLIF(tp + fn, 0), 0.0) AS recall,
+    coalesce(CAST(2 * tp AS DOUBLE) / NULLIF(2 * tp + fp + fn, 0), 0.0) AS f1
+  FROM cm
+),
+per_value AS (
+  SELECT name, p, count_if(label = 1) AS pos, count_if(label = 0) AS neg FROM scores GROUP BY name, p
+),
+below AS (
+  SELECT *, coalesce(sum(neg) OVER (PARTITION BY name ORDER BY p ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS b
+  FROM per_value
+),
+auc AS (
+  SELECT name, CAST(sum(pos) AS BIGINT) AS positives, CAST(sum(neg) AS BIGINT) AS negatives,
+    CASE WHEN sum(pos) > 0 AND sum(neg) > 0
+      THEN (sum(pos * b) + 0.5 * sum(pos * neg)) / (CAST(sum(pos) AS DOUBLE) * sum(neg)) END AS roc_auc
+  FROM below GROUP BY name
+)"""
+
+CLASSIFICATION_METRICS = _with(*_CLEAN_CHAIN) + _STAND_IN + "\nSELECT * FROM metrics"
+
+ROC_AUC_BY_MODEL = _with(*_CLEAN_CHAIN) + _STAND_IN + "\nSELECT * FROM auc"
+
+BEST_MODEL = _with(*_CLEAN_CHAIN) + _STAND_IN + """
+SELECT a.name, a.roc_auc, m.accuracy, m.f1 FROM auc a JOIN metrics m USING (name)
+ORDER BY a.roc_auc DESC NULLS LAST, a.name LIMIT 1"""
+
+AVERAGE_ROC_AUC = _with(*_CLEAN_CHAIN) + _STAND_IN + """
+SELECT count(roc_auc) AS models, avg(roc_auc) AS average_roc_auc FROM auc"""
+
+REQUEST_DEDUP = """
+SELECT request_id, received_at, card_ref, time_seconds, """ + _V + """, amount
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY received_at) AS rn FROM txn_to_score
+) WHERE rn = 1"""
+
+_DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+_INTEGER = r"^[+-]?[0-9]+$"
+_FIELD_NAMES = ["time_seconds"] + [f"v{i}" for i in range(1, 29)] + ["amount"]
+
+# Accepted landed lines, without the two run-dependent columns (load_id and
+# raw_loaded_at are compared separately: load_id is the line's rank).
+LANDED_LINES = f"""
+WITH d AS (SELECT DISTINCT file_name, line_no, line FROM txn_csv_lines),
+data AS (
+  SELECT file_name, line_no,
+    list_transform(string_split(regexp_replace(line, '\\r$', ''), ','),
+                   lambda x: nullif(trim(regexp_replace(trim(x), '^"(.*)"$', '\\1')), '')) AS g
+  FROM d WHERE line_no > 1
+),
+checked AS (
+  SELECT *, len(g) = 31
+    AND list_aggregate(list_transform(list_slice(g, 1, 30),
+                       lambda x: x IS NULL OR regexp_full_match(x, '{_DECIMAL}')), 'bool_and')
+    AND (g[31] IS NULL OR regexp_full_match(g[31], '{_INTEGER}')) AS ok
+  FROM data
+),
+good_files AS (SELECT file_name FROM checked GROUP BY file_name HAVING bool_and(ok))
+SELECT CAST(row_number() OVER (ORDER BY c.file_name, c.line_no) AS BIGINT) AS load_id,
+  c.file_name, CAST(c.line_no AS INTEGER) AS line_no,
+  {", ".join(f"CAST(g[{i + 1}] AS DOUBLE) AS {n}" for i, n in enumerate(_FIELD_NAMES))},
+  CAST(g[31] AS INTEGER) AS class
+FROM checked c JOIN good_files USING (file_name)"""
+
+STREAM_CARD_VELOCITY = _with(DEDUP_CTE) + """,
+timed AS (SELECT *, 1356998400000000 + CAST(round(time_seconds * 1000000.0) AS BIGINT) AS ts_us FROM dedup)
+SELECT txn_id, card_ref, make_timestamp(ts_us) AS transaction_ts,
+  COUNT(*) OVER (PARTITION BY card_ref ORDER BY ts_us
+                 RANGE BETWEEN 86400000000 PRECEDING AND CURRENT ROW) AS txn_count_24h
+FROM timed WHERE card_ref IS NOT NULL AND ts_us IS NOT NULL"""
+
+STREAM_HOURLY_FRAUD_SUMMARY = _with(DEDUP_CTE) + """,
+timed AS (SELECT *, 1356998400000000 + CAST(round(time_seconds * 1000000.0) AS BIGINT) AS ts_us FROM dedup
+          WHERE time_seconds IS NOT NULL)
+SELECT CAST(DATE '1970-01-01' + CAST(floor(ts_us / 86400000000) AS INTEGER) AS DATE) AS date,
+  CAST(floor(ts_us / 3600000000) % 24 AS INTEGER) AS transaction_hour,
+  COUNT(*) AS total_transactions,
+  count_if(class = 1) AS fraud_transactions,
+  CAST(SUM(CAST(amount AS DECIMAL(38,6))) AS DOUBLE) / NULLIF(COUNT(amount), 0) AS avg_amount,
+  MAX(amount) AS max_amount, MIN(amount) AS min_amount,
+  CAST(count_if(class = 1) AS DOUBLE) / COUNT(*) AS fraud_rate,
+  CASE WHEN CAST(floor(ts_us / 3600000000) % 24 AS INTEGER) BETWEEN 0 AND 5 THEN 1 ELSE 0 END AS is_night
+FROM timed GROUP BY 1, 2"""
+
+STREAM_NIGHT_ALERTS = _with(DEDUP_CTE) + """,
+timed AS (SELECT *, 1356998400000000 + CAST(round(time_seconds * 1000000.0) AS BIGINT) AS ts_us FROM dedup)
+SELECT txn_id, card_ref, make_timestamp(ts_us) AS transaction_ts, amount
+FROM timed WHERE ts_us IS NOT NULL AND CAST(floor(ts_us / 3600000000) % 24 AS INTEGER) BETWEEN 0 AND 5"""

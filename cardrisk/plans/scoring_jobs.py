@@ -94,3 +94,23 @@ def approx_distinct_card_refs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated number of distinct card references (HyperLogLog++, 1% standard error)."""
     raw = read_raw_transactions(spark, data_dir)
     return raw.agg(F.approx_count_distinct("card_ref", 0.01).cast("double").alias("distinct_cards"))
+
+
+def make_stream_scorer(spark: SparkSession, data_dir: str):
+    """A micro-batch scorer with the best trained model, loaded once.
+
+    Each batch's requests get features over the labelled history plus the
+    requests received so far (earlier batches and this one).
+    """
+    stages = clean_stages(spark, data_dir)
+    trained = P.modelling_run(spark, data_dir)
+    name = best_model_name(spark, data_dir)
+
+    def score_batch(new: DataFrame, earlier: DataFrame) -> DataFrame:
+        requests = earlier.select(*REQUEST_COLUMNS).unionByName(new.select(*REQUEST_COLUMNS))
+        feats = request_features(requests, stages.filled, stages.medians).join(
+            new.select("request_id"), "request_id", "left_semi"
+        )
+        return score_requests(feats, trained, name)
+
+    return score_batch

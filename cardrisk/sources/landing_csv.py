@@ -25,7 +25,7 @@ VALUE_COLUMNS = ["time_seconds", *COMPONENTS, "amount"]
 
 def _field(fields: Column, i: int) -> Column:
     """Field i without spaces or surrounding double quotes; NULL when empty."""
-    raw = F.trim(fields[i])
+    raw = F.trim(F.get(fields, i))
     unquoted = F.trim(F.regexp_replace(raw, r'^"(.*)"$', "$1"))
     return F.when(unquoted != F.lit(""), unquoted)
 
@@ -47,8 +47,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     valid = checks[0]
     for c in checks[1:]:
         valid = valid & F.coalesce(c, F.lit(False))
-    typed = [F.when(valid, fields[i].cast("double")).alias(name) for i, name in enumerate(VALUE_COLUMNS)]
-    typed.append(F.when(valid, fields[N_FIELDS - 1].cast("int")).alias("class"))
+    typed = [F.when(valid, fields[i].try_cast("double")).alias(name) for i, name in enumerate(VALUE_COLUMNS)]
+    typed.append(F.when(valid, fields[N_FIELDS - 1].try_cast("int")).alias("class"))
     return split.select("file_name", "line_no", *typed, valid.alias("valid"))
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from cardrisk.plans import jobs
+from cardrisk.plans import jobs, model_jobs, scoring_jobs
 from cardrisk.plans import reference_sql as ref
 from tests.conftest import assert_frames_match, duckdb_frame, spark_frame
 
@@ -33,11 +33,44 @@ CASES = [
     ("column_profile", ref.COLUMN_PROFILE, ["column"]),
     ("model_input_violations", ref.MODEL_INPUT_VIOLATIONS, ["id", "reason"]),
     ("load_quality_audit", ref.LOAD_QUALITY_AUDIT, ["source_file"]),
+    ("correlation_matrix_long", ref.CORRELATION_MATRIX_LONG, ["variable_1", "variable_2"]),
+    ("strongest_correlations", ref.STRONGEST_CORRELATIONS, ["pair_rank"]),
+    ("classification_metrics", ref.CLASSIFICATION_METRICS, ["name"]),
+    ("roc_auc_by_model", ref.ROC_AUC_BY_MODEL, ["name"]),
+    ("best_model", ref.BEST_MODEL, ["name"]),
+    ("average_roc_auc", ref.AVERAGE_ROC_AUC, ["models"]),
 ]
 
+MODULES = [jobs, model_jobs, scoring_jobs]
+
+
+def _job(name):
+    for m in MODULES:
+        if hasattr(m, name):
+            return getattr(m, name)
+    raise AttributeError(name)
+
 
 @pytest.mark.parametrize("name,sql,keys", CASES, ids=[c[0] for c in CASES])
 def test_job_matches_reference_sql(spark, sf001, name, sql, keys):
-    actual = spark_frame(getattr(jobs, name)(spark, sf001))
+    actual = spark_frame(_job(name)(spark, sf001))
     expected = duckdb_frame(sql, sf001)
     assert_frames_match(actual, expected, keys)
+
+
+def test_request_dedup_matches_reference_sql(spark, sf001):
+    actual = spark_frame(scoring_jobs.request_dedup(spark, sf001))
+    assert_frames_match(actual, duckdb_frame(ref.REQUEST_DEDUP, sf001), ["request_id"])
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_landed_lines_match_reference_sql(spark, sf001, folder):
+    import os
+
+    data_dir = os.path.join(os.path.dirname(sf001), folder)
+    from cardrisk.sources.landing_csv import ingest_landed_lines
+    from cardrisk.sources.tables import read_landed_lines
+
+    rows, _ = ingest_landed_lines(read_landed_lines(spark, data_dir))
+    actual = spark_frame(rows.drop("raw_loaded_at"))
+    assert_frames_match(actual, duckdb_frame(ref.LANDED_LINES, data_dir), ["file_name", "line_no"])
