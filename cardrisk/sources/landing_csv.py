@@ -39,17 +39,22 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     data = distinct.where(F.col("line_no") > 1)
     text = F.regexp_replace(F.col("line"), "\r$", "")
     split = data.select("file_name", "line_no", F.split(text, ",", -1).alias("_f"))
-    fields = [_field(F.col("_f"), i) for i in range(N_FIELDS)]
-    checks = [F.size("_f") == N_FIELDS]
-    for i, f in enumerate(fields):
+    # Each step is its own projection so every field is cleaned once and the
+    # checks refer to the cleaned columns, not to copies of their expressions.
+    cleaned = split.select(
+        "file_name", "line_no", F.size("_f").alias("_n"), *[_field(F.col("_f"), i).alias(f"_c{i}") for i in range(N_FIELDS)]
+    )
+    checks = [F.col("_n") == N_FIELDS]
+    for i in range(N_FIELDS):
         pattern = INTEGER_PATTERN if i == N_FIELDS - 1 else DECIMAL_PATTERN
-        checks.append(f.isNull() | f.rlike(pattern))
+        checks.append(F.col(f"_c{i}").isNull() | F.col(f"_c{i}").rlike(pattern))
     valid = checks[0]
     for c in checks[1:]:
         valid = valid & F.coalesce(c, F.lit(False))
-    typed = [F.when(valid, fields[i].try_cast("double")).alias(name) for i, name in enumerate(VALUE_COLUMNS)]
-    typed.append(F.when(valid, fields[N_FIELDS - 1].try_cast("int")).alias("class"))
-    return split.select("file_name", "line_no", *typed, valid.alias("valid"))
+    flagged = cleaned.withColumn("valid", valid)
+    typed = [F.when(F.col("valid"), F.col(f"_c{i}").try_cast("double")).alias(name) for i, name in enumerate(VALUE_COLUMNS)]
+    typed.append(F.when(F.col("valid"), F.col(f"_c{N_FIELDS - 1}").try_cast("int")).alias("class"))
+    return flagged.select("file_name", "line_no", *typed, "valid")
 
 
 def file_verdicts(parsed: DataFrame) -> DataFrame:
