@@ -69,12 +69,18 @@ def output_root(spark: SparkSession) -> str:
 def materialize(df: DataFrame, eager: bool = True) -> DataFrame:
     """Cut lineage of an intermediate result that several steps reuse.
 
-    With a checkpoint folder the result is written there (it survives lost
-    executors and keeps plans short); without one it is persisted to memory
-    and disk, which Spark recomputes from lineage if an executor is lost.
+    With a checkpoint folder the result is written there once as a Parquet
+    table and read back: it survives lost executors, later scans read only
+    the columns they need, and the plan above it starts from files.  Without
+    one it is persisted to memory and disk, which Spark recomputes from
+    lineage if an executor is lost.
     """
-    if checkpoint_dir(df.sparkSession):
-        return df.checkpoint(eager=eager)
+    spark = df.sparkSession
+    folder = checkpoint_dir(spark)
+    if folder:
+        path = f"{folder.rstrip('/')}/cardrisk-tables/{uuid.uuid4().hex}"
+        df.write.mode("errorifexists").parquet(path)
+        return spark.read.schema(df.schema).parquet(path)
     out = df.persist(StorageLevel.MEMORY_AND_DISK)
     if eager:
         out.count()

@@ -52,34 +52,42 @@ def kth_smallest(
     names = list(columns)
     eps = 1.0 / accuracy
 
-    stats = df.agg(*[F.count(columns[c]).alias(f"n_{i}") for i, c in enumerate(names)]).first()
-    n = {c: int(stats[f"n_{i}"]) for i, c in enumerate(names)}
-    k = {}
-    for c in names:
-        if ranks is not None and c in ranks:
-            k[c] = int(ranks[c])
-        else:
-            k[c] = math.ceil(n[c] / 2)
+    lo: dict[str, object] = {}
+    hi: dict[str, object] = {}
+    if ranks is None:
+        # Lower medians: counts and the bracket around the middle in one pass.
+        first = df.agg(
+            *[F.count(columns[c]).alias(f"n_{i}") for i, c in enumerate(names)],
+            *[F.percentile_approx(columns[c], [0.5 - 2 * eps, 0.5 + 2 * eps], accuracy).alias(f"b_{i}") for i, c in enumerate(names)],
+        ).first()
+        n = {c: int(first[f"n_{i}"]) for i, c in enumerate(names)}
+        k = {c: math.ceil(n[c] / 2) for c in names}
+        for i, c in enumerate(names):
+            if first[f"b_{i}"] is not None:
+                lo[c], hi[c] = first[f"b_{i}"]
+    else:
+        stats = df.agg(*[F.count(columns[c]).alias(f"n_{i}") for i, c in enumerate(names)]).first()
+        n = {c: int(stats[f"n_{i}"]) for i, c in enumerate(names)}
+        k = {c: int(ranks[c]) if c in ranks else math.ceil(n[c] / 2) for c in names}
     live = [c for c in names if n[c] > 0 and 1 <= k[c] <= n[c]]
     result: dict[str, object] = {c: None for c in names}
     if not live:
         return result
 
-    # Approximate bracket around each wanted rank.
-    lo: dict[str, object] = {}
-    hi: dict[str, object] = {}
-    approx = df.agg(
-        *[
-            F.percentile_approx(
-                columns[c],
-                [max(0.0, k[c] / n[c] - 2 * eps), min(1.0, k[c] / n[c] + 2 * eps)],
-                accuracy,
-            ).alias(f"b_{i}")
-            for i, c in enumerate(live)
-        ]
-    ).first()
-    for i, c in enumerate(live):
-        lo[c], hi[c] = approx[f"b_{i}"]
+    if ranks is not None:
+        # Approximate bracket around each wanted rank.
+        approx = df.agg(
+            *[
+                F.percentile_approx(
+                    columns[c],
+                    [max(0.0, k[c] / n[c] - 2 * eps), min(1.0, k[c] / n[c] + 2 * eps)],
+                    accuracy,
+                ).alias(f"b_{i}")
+                for i, c in enumerate(live)
+            ]
+        ).first()
+        for i, c in enumerate(live):
+            lo[c], hi[c] = approx[f"b_{i}"]
     below: dict[str, int] = {}
     inside: dict[str, int] = {}
 

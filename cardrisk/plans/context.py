@@ -36,7 +36,6 @@ def clean_stages(spark: SparkSession, data_dir: str, n_cards: int = 2000) -> Cle
         if stages is None:
             raw = read_raw_transactions(spark, data_dir)
             stages = build_clean_stages(raw, n_cards)
-            stages.filled = materialize(stages.filled)
             stages.clean = materialize(stages.clean)
             _STAGES[key] = stages
         return stages

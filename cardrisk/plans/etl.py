@@ -55,7 +55,7 @@ def clean_from_filled(filled: DataFrame, n_cards: int = N_CARDS) -> DataFrame:
     wide = row_features(filled, keep_micros=True)
     narrow = wide.select("txn_id", "time_seconds", "amount", "_ts_micros")
     carded = assign_card_bucket(narrow, n_cards=n_cards)
-    carded = materialize(carded.select("txn_id", "card_bucket", "card_id", "_ts_micros", "amount"))
+    carded = carded.select("txn_id", "card_bucket", "card_id", "_ts_micros", "amount")
     rolling = rolling_card_features(
         carded,
         key="card_id",
