@@ -11,8 +11,9 @@ The three compared models and their settings:
   learning rate 0.3, seed 42.  MLlib's booster is first order and has no leaf
   penalty, so it approximates rather than reproduces a second-order booster.
 
-Training data is repartitioned by id to a fixed width and sorted, so the
-seeded samplers see the same partitions whatever the upstream layout.
+Training data is hash-partitioned on its content to a fixed width and
+sorted, so the seeded samplers see the same partitions whatever the upstream
+layout.
 """
 
 from __future__ import annotations
@@ -65,11 +66,15 @@ def random_forest(trees: int = 200, depth: int = 8, features_per_split: int = 5,
         bootstrap=True,
         subsamplingRate=1.0,
         seed=seed,
+        maxMemoryInMB=1024,
+        cacheNodeIds=True,
     )
 
 
 def boosted_trees(rounds: int = 200, depth: int = 6, step: float = 0.3, seed: int = 42) -> GBTClassifier:
-    return GBTClassifier(maxIter=rounds, maxDepth=depth, stepSize=step, lossType="logistic", seed=seed)
+    return GBTClassifier(
+        maxIter=rounds, maxDepth=depth, stepSize=step, lossType="logistic", seed=seed, maxMemoryInMB=1024, cacheNodeIds=True
+    )
 
 
 def score(model, df: DataFrame, vec: str = "scaled", keep: Sequence[str] = ("id", "label")) -> DataFrame:

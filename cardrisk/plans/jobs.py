@@ -201,8 +201,12 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Plain-language description of each published column."""
-    return R.feature_descriptions(spark)
+    """Plain-language description of each published column (also exported as CSV)."""
+    from cardrisk.sources.sinks import export_csv
+
+    descriptions = R.feature_descriptions(spark)
+    export_csv(descriptions, target_for(spark, data_dir, "reports/feature_descriptions"))
+    return descriptions
 
 
 
