@@ -148,8 +148,8 @@ SELECT class, COUNT(*) AS row_count FROM clean GROUP BY class"""
 
 GLOBAL_FRAUD_STATS = _with(*_CLEAN_CHAIN) + """
 SELECT COUNT(*) AS total_transactions,
-  CAST(count_if(class = 1) AS BIGINT) AS fraud_transactions,
-  CAST(count_if(class = 1) AS DOUBLE) / NULLIF(COUNT(*), 0) AS fraud_rate,
+  CAST(count_if(coalesce(class = 1, false)) AS BIGINT) AS fraud_transactions,
+  CAST(count_if(coalesce(class = 1, false)) AS DOUBLE) / NULLIF(COUNT(*), 0) AS fraud_rate,
   CAST(SUM(CAST(amount AS DECIMAL(38,6))) AS DOUBLE) / COUNT(amount) AS avg_amount,
   MAX(amount) AS max_amount
 FROM clean"""
@@ -180,7 +180,7 @@ by_card AS (
     CAST(SUM(class) AS DOUBLE) / COUNT(*) AS fraud_rate
   FROM clean GROUP BY card_id
 ),
-overall AS (SELECT CAST(count_if(class = 1) AS DOUBLE) / COUNT(*) AS rate FROM clean),
+overall AS (SELECT CAST(count_if(coalesce(class = 1, false)) AS DOUBLE) / COUNT(*) AS rate FROM clean),
 summary AS (
   SELECT b.*, CASE WHEN b.fraud_rate > o.rate THEN 1 ELSE 0 END AS is_risky
   FROM by_card b CROSS JOIN overall o
@@ -198,7 +198,7 @@ by_ref AS (
     CAST(SUM(class) AS DOUBLE) / COUNT(*) AS fraud_rate
   FROM features WHERE card_ref IS NOT NULL GROUP BY card_ref
 ),
-overall AS (SELECT CAST(count_if(class = 1) AS DOUBLE) / COUNT(*) AS rate FROM features)
+overall AS (SELECT CAST(count_if(coalesce(class = 1, false)) AS DOUBLE) / COUNT(*) AS rate FROM features)
 SELECT b.*, CASE WHEN b.fraud_rate > o.rate THEN 1 ELSE 0 END AS is_risky
 FROM by_ref b CROSS JOIN overall o"""
 
@@ -222,10 +222,10 @@ FROM days ORDER BY fraud_rate DESC, date LIMIT 1"""
 
 HOUR_OF_DAY_PROFILE = _with(*_CLEAN_CHAIN) + """
 SELECT transaction_hour,
-  CAST(count_if(class = 0) AS BIGINT) AS legit_transactions,
-  CAST(count_if(class = 1) AS BIGINT) AS fraud_transactions,
+  CAST(count_if(coalesce(class = 0, false)) AS BIGINT) AS legit_transactions,
+  CAST(count_if(coalesce(class = 1, false)) AS BIGINT) AS fraud_transactions,
   COUNT(*) AS total_transactions,
-  CAST(count_if(class = 1) AS DOUBLE) / COUNT(*) AS fraud_rate
+  CAST(count_if(coalesce(class = 1, false)) AS DOUBLE) / COUNT(*) AS fraud_rate
 FROM clean WHERE transaction_hour IS NOT NULL GROUP BY 1"""
 
 TOP_RISKY_CARDS = _with(*_CLEAN_CHAIN, _BY_CARD) + """
@@ -239,8 +239,8 @@ SELECT card_id, total_transactions, avg_amount, max_amount, last_tx_ts
 FROM summary WHERE total_transactions >= 140 AND fraud_transactions = 0"""
 
 SPEND_RISK_CORRELATION = _with(*_CLEAN_CHAIN, _BY_CARD) + """
-SELECT count_if(avg_amount IS NOT NULL AND fraud_rate IS NOT NULL) AS cards,
-  CASE WHEN count_if(avg_amount IS NOT NULL AND fraud_rate IS NOT NULL) >= 2
+SELECT count_if(coalesce(avg_amount IS NOT NULL AND fraud_rate IS NOT NULL, false)) AS cards,
+  CASE WHEN count_if(coalesce(avg_amount IS NOT NULL AND fraud_rate IS NOT NULL, false)) >= 2
         AND stddev_pop(avg_amount) > 0 AND stddev_pop(fraud_rate) > 0
        THEN corr(avg_amount, fraud_rate) END AS correlation_value
 FROM summary"""
@@ -248,8 +248,8 @@ FROM summary"""
 KPI_STATISTICS = _with(*_CLEAN_CHAIN) + """,
 stats AS (
   SELECT COUNT(*) AS total_transactions,
-    CAST(count_if(class = 1) AS BIGINT) AS fraud_transactions,
-    round_even(CAST(count_if(class = 1) AS DOUBLE) / COUNT(*) * 100.0 * 1000.0, 0) / 1000.0 AS fraud_rate,
+    CAST(count_if(coalesce(class = 1, false)) AS BIGINT) AS fraud_transactions,
+    round_even(CAST(count_if(coalesce(class = 1, false)) AS DOUBLE) / COUNT(*) * 100.0 * 1000.0, 0) / 1000.0 AS fraud_rate,
     round_even(CAST(SUM(CAST(amount AS DECIMAL(38,6))) AS DOUBLE) / COUNT(amount) * 100.0, 0) / 100.0
       AS avg_transaction_amount,
     round_even(MAX(amount) * 100.0, 0) / 100.0 AS max_transaction_amount,
@@ -281,16 +281,16 @@ _PROFILE_COLS = (
 
 COLUMN_PROFILE = _with(*_CLEAN_CHAIN) + "\n" + "\nUNION ALL\n".join(
     [
-        f"SELECT '{c}' AS column, count_if({c} IS NULL) AS null_count, COUNT({c}) AS non_null_count, "
+        f"SELECT '{c}' AS column, count_if(coalesce({c} IS NULL, false)) AS null_count, COUNT({c}) AS non_null_count, "
         f"CAST(MIN({c}) AS DOUBLE) AS min_value, CAST(MAX({c}) AS DOUBLE) AS max_value FROM clean"
         for c in _PROFILE_COLS
     ]
     + [
-        "SELECT 'is_night_transaction', count_if(is_night_transaction IS NULL), COUNT(is_night_transaction), "
+        "SELECT 'is_night_transaction', count_if(coalesce(is_night_transaction IS NULL, false)), COUNT(is_night_transaction), "
         "CAST(MIN(CAST(is_night_transaction AS INTEGER)) AS DOUBLE), "
         "CAST(MAX(CAST(is_night_transaction AS INTEGER)) AS DOUBLE) FROM clean",
-        "SELECT 'card_id', count_if(card_id IS NULL), COUNT(card_id), NULL, NULL FROM clean",
-        "SELECT 'transaction_ts', count_if(transaction_ts IS NULL), COUNT(transaction_ts), NULL, NULL FROM clean",
+        "SELECT 'card_id', count_if(coalesce(card_id IS NULL, false)), COUNT(card_id), NULL, NULL FROM clean",
+        "SELECT 'transaction_ts', count_if(coalesce(transaction_ts IS NULL, false)), COUNT(transaction_ts), NULL, NULL FROM clean",
     ]
 )
 
@@ -308,12 +308,12 @@ kept AS (SELECT source_file, COUNT(*) AS k FROM dedup GROUP BY 1)
 SELECT r.source_file, COUNT(*) AS row_count, MIN(txn_id) AS first_txn_id, MAX(txn_id) AS last_txn_id,
   MIN(raw_loaded_at) AS raw_loaded_at,
   COUNT(*) - coalesce(ANY_VALUE(k.k), 0) AS copy_rows,
-  count_if(time_seconds IS NULL) AS null_time_rows,
-  count_if(amount IS NULL) AS null_amount_rows,
-  count_if(class IS NULL) AS null_class_rows,
-  count_if(card_ref IS NULL) AS null_card_rows,
-  count_if(""" + " OR ".join(f"v{i} IS NULL" for i in range(1, 29)) + """) AS null_component_rows,
-  count_if(class = 1) AS fraud_rows,
+  count_if(coalesce(time_seconds IS NULL, false)) AS null_time_rows,
+  count_if(coalesce(amount IS NULL, false)) AS null_amount_rows,
+  count_if(coalesce(class IS NULL, false)) AS null_class_rows,
+  count_if(coalesce(card_ref IS NULL, false)) AS null_card_rows,
+  count_if(coalesce(""" + " OR ".join(f"v{i} IS NULL" for i in range(1, 29)) + """, false)) AS null_component_rows,
+  count_if(coalesce(class = 1, false)) AS fraud_rows,
   MIN(time_seconds) AS min_time_seconds,
   MAX(time_seconds) AS max_time_seconds
 FROM card_txn_raw r LEFT JOIN kept k ON r.source_file = k.source_file
@@ -384,8 +384,8 @@ scores AS (
 ),
 cm AS (
   SELECT name,
-    count_if(label = 1 AND p > 0.5) AS tp, count_if(label = 0 AND p > 0.5) AS fp,
-    count_if(label = 1 AND NOT p > 0.5) AS fn, count_if(label = 0 AND NOT p > 0.5) AS tn
+    count_if(coalesce(label = 1 AND p > 0.5, false)) AS tp, count_if(coalesce(label = 0 AND p > 0.5, false)) AS fp,
+    count_if(coalesce(label = 1 AND NOT p > 0.5, false)) AS fn, count_if(coalesce(label = 0 AND NOT p > 0.5, false)) AS tn
   FROM scores GROUP BY name
 ),
 metrics AS (
@@ -397,7 +397,7 @@ metrics AS (
   FROM cm
 ),
 per_value AS (
-  SELECT name, p, count_if(label = 1) AS pos, count_if(label = 0) AS neg FROM scores GROUP BY name, p
+  SELECT name, p, count_if(coalesce(label = 1, false)) AS pos, count_if(coalesce(label = 0, false)) AS neg FROM scores GROUP BY name, p
 ),
 below AS (
   SELECT *, coalesce(sum(neg) OVER (PARTITION BY name ORDER BY p ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS b
@@ -468,10 +468,10 @@ timed AS (SELECT *, 1356998400000000 + CAST(round(time_seconds * 1000000.0) AS B
 SELECT CAST(DATE '1970-01-01' + CAST(floor(ts_us / 86400000000) AS INTEGER) AS DATE) AS date,
   CAST(floor(ts_us / 3600000000) % 24 AS INTEGER) AS transaction_hour,
   COUNT(*) AS total_transactions,
-  count_if(class = 1) AS fraud_transactions,
+  count_if(coalesce(class = 1, false)) AS fraud_transactions,
   CAST(SUM(CAST(amount AS DECIMAL(38,6))) AS DOUBLE) / NULLIF(COUNT(amount), 0) AS avg_amount,
   MAX(amount) AS max_amount, MIN(amount) AS min_amount,
-  CAST(count_if(class = 1) AS DOUBLE) / COUNT(*) AS fraud_rate,
+  CAST(count_if(coalesce(class = 1, false)) AS DOUBLE) / COUNT(*) AS fraud_rate,
   CASE WHEN CAST(floor(ts_us / 3600000000) % 24 AS INTEGER) BETWEEN 0 AND 5 THEN 1 ELSE 0 END AS is_night
 FROM timed GROUP BY 1, 2"""
 

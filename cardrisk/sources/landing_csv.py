@@ -88,3 +88,39 @@ def ingest_landed_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.current_timestamp().alias("raw_loaded_at"),
     )
     return rows, rejected
+
+
+def read_export_csv(spark, path: str, mode: str = "FAILFAST") -> DataFrame:
+    """Read CSV export files directly: header skipped, 31 fields bound by position.
+
+    An empty field is NULL and spaces around numbers are ignored; with the
+    default FAILFAST mode a value that does not parse aborts the load.  The
+    file path and the row's position in its file are kept for load-order ids.
+    """
+    from cardrisk.schema import EXPORT_SCHEMA
+
+    df = (
+        spark.read.schema(EXPORT_SCHEMA)
+        .option("header", True)
+        .option("mode", mode)
+        .option("ignoreLeadingWhiteSpace", True)
+        .option("ignoreTrailingWhiteSpace", True)
+        .csv(path)
+    )
+    return df.select(
+        "*",
+        F.col("_metadata.file_path").alias("source_file"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_seq"),
+    )
+
+
+def assign_row_ids(df: DataFrame, out: str = "txn_id") -> DataFrame:
+    """1-based ids in file order (file path, then position in the file), and
+    one load timestamp for the whole load.
+
+    Spark reads each split of a file in order; the split start and the
+    generated sequence recover the line order across splits.
+    """
+    ranked = global_row_number(df, ["source_file", "_block", "_seq"], out=out)
+    return ranked.drop("_block", "_seq").withColumn("raw_loaded_at", F.current_timestamp())

@@ -102,3 +102,21 @@ def test_dedup_combines_map_side(spark, fn):
     df = spark.range(0, 100).select(F.col("id").alias("txn_id"), (F.col("id") % 3).alias("k"))
     plan = _plan(dedup_keep_first(df, keys=["k"]))
     assert "partial_min" in plan or "HashAggregate" in plan or "ObjectHashAggregate" in plan
+
+
+def test_read_export_csv_binds_by_position_and_numbers_rows(spark):
+    from cardrisk.sources.landing_csv import assign_row_ids, read_export_csv
+
+    folder = tempfile.mkdtemp(prefix="cardrisk-csv-")
+    # Made-up export files for the test.
+    with open(os.path.join(folder, "a.csv"), "w") as f:
+        f.write(HEADER + "\n" + _line(time="5") + "\n" + _line(time="1", amount="") + "\n")
+    with open(os.path.join(folder, "b.csv"), "w") as f:
+        f.write(HEADER + "\n" + _line(time=" 7 ") + "\n")
+    rows = assign_row_ids(read_export_csv(spark, folder)).orderBy("txn_id").collect()
+    assert [(r.txn_id, r.time_seconds) for r in rows] == [(1, 5.0), (2, 1.0), (3, 7.0)]
+    assert rows[1].amount is None and rows[0].amount == 2.5
+    with open(os.path.join(folder, "c.csv"), "w") as f:
+        f.write(HEADER + "\n" + _line(amount="n/a") + "\n")
+    with pytest.raises(Exception):
+        read_export_csv(spark, folder).collect()
