@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cardrisk.config import materialize, shuffle_partitions
+from cardrisk.config import materialize
 
 _PID = "_rank_pid"
 _SUMMARY = "_rank_summary"
@@ -38,6 +38,17 @@ def _as_orders(order: Sequence[str | Column]) -> list[Column]:
     return [F.col(c).asc() if isinstance(c, str) else c for c in order]
 
 
+def _range_sorted(df: DataFrame, orders: list[Column], num_partitions: int | None) -> DataFrame:
+    """Range-partition on the sort key and sort inside partitions.
+
+    Without an explicit count the session's shuffle width is used and
+    adaptive execution may merge small neighbouring ranges; merged ranges
+    stay contiguous, so the order across partitions is kept.
+    """
+    placed = df.repartitionByRange(num_partitions, *orders) if num_partitions else df.repartitionByRange(*orders)
+    return placed.sortWithinPartitions(*orders)
+
+
 def _local_exclusive_totals(key: str, values: list[str], outs: list[str], columns: list[str]):
     """Per sorted partition: running totals before each row within its key,
     followed by one summary row (first key in ``key``, last key, last-key totals)."""
@@ -110,13 +121,11 @@ def keyed_running_totals(
     partitions: the balanced range partitioning never depends on how rows
     are spread over keys.
     """
-    spark = df.sparkSession
-    n = num_partitions or shuffle_partitions(spark)
     orders = [F.col(key).asc()] + _as_orders(order)
     values = list(values)
     outs = [f"_local_{v}" for v in values]
 
-    s = df.repartitionByRange(n, *orders).sortWithinPartitions(*orders)
+    s = _range_sorted(df, orders, num_partitions)
     key_type = s.schema[key].dataType
     fields = list(s.schema.fields) + [T.StructField(o, T.LongType(), True) for o in outs]
     fields += [
@@ -169,13 +178,10 @@ def global_row_number(
     one range shuffle, local positions, a per-partition count (one row per
     partition) and a broadcast of the running offsets.
     """
-    spark = df.sparkSession
-    n = num_partitions or shuffle_partitions(spark)
     orders = _as_orders(order)
     local = "_rank_local"
     placed = materialize(
-        df.repartitionByRange(n, *orders)
-        .sortWithinPartitions(*orders)
+        _range_sorted(df, orders, num_partitions)
         .withColumn(_PID, F.spark_partition_id())
         .withColumn(
             local,

@@ -90,8 +90,8 @@ def publish_table(
     keys = list(partition_by or []) + list(sort_by or [])
     out = df
     if keys:
-        n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-        out = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+        placed = df.repartitionByRange(num_partitions, *keys) if num_partitions else df.repartitionByRange(*keys)
+        out = placed.sortWithinPartitions(*keys)
     writer = out.write.mode("errorifexists").format("parquet")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -220,3 +220,23 @@ def test_model_input_violations_lists_each_reason(spark):
 
 def test_export_fields_are_the_31_csv_columns():
     assert len(EXPORT_FIELDS) == 31 and EXPORT_FIELDS[0] == "time_seconds" and EXPORT_FIELDS[-1] == "class"
+
+
+def test_running_totals_with_wide_shuffle_and_merged_partitions(spark):
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "64")
+    try:
+        df = spark.range(0, 5000).select(
+            "id",
+            F.when(F.col("id") % 5 != 0, F.lit("hot")).otherwise(F.concat(F.lit("k"), (F.col("id") % 7).cast("string"))).alias("key"),
+            (F.col("id") % 9 - 4).alias("x"),
+        )
+        ours = keyed_running_totals(df, "key", ["id"], ["x"])
+        w = Window.partitionBy("key").orderBy("id").rowsBetween(Window.unboundedPreceding, -1)
+        ref = df.select("id", F.coalesce(F.sum("x").over(w), F.lit(0)).alias("ref"))
+        assert ours.join(ref, "id").where(F.col("before_x") != F.col("ref")).count() == 0
+        ranked = global_row_number(df, ["key", F.col("id").desc()], out="rn")
+        ref2 = df.withColumn("rn2", F.row_number().over(Window.orderBy("key", F.col("id").desc())))
+        assert ranked.join(ref2, "id").where(F.col("rn") != F.col("rn2")).count() == 0
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
