@@ -226,14 +226,17 @@ def load_files_in_batches(spark: SparkSession, raw: DataFrame, target: str, ledg
     offered again, applies nothing twice: the ledger says what is loaded,
     and a rebuild over the same files publishes the same table.
     """
-    from pyspark.sql import Window
-
     from cardrisk.plans.etl import transactions_clean
     from cardrisk.sources.sinks import current_version
 
-    files = raw.groupBy("source_file").agg(F.min("raw_loaded_at").alias("loaded_at"))
-    order = Window.orderBy("loaded_at", "source_file")
-    files = files.withColumn("batch", F.ntile(batches).over(order)).persist()
+    # Batch boundaries: approximate quantiles of the load time (a file has one
+    # load time, so a file never spans two batches).
+    loaded = F.unix_micros("raw_loaded_at")
+    cuts = raw.agg(F.percentile_approx(loaded, [i / batches for i in range(1, batches)], 10_000).alias("c")).first()["c"]
+    batch = F.lit(1)
+    for c in sorted(set(cuts or [])):
+        batch = batch + (loaded > F.lit(c)).cast("int")
+    files = raw.groupBy("source_file").agg(F.min("raw_loaded_at").alias("loaded_at"), F.min(batch).alias("batch"))
     for b in range(1, batches + 1):
         offered = files.where(F.col("batch") == b).select("source_file", "loaded_at")
         if current_version(spark, ledger) is not None:
@@ -248,7 +251,6 @@ def load_files_in_batches(spark: SparkSession, raw: DataFrame, target: str, ledg
         rows = raw.join(loaded.select("source_file"), "source_file", "left_semi")
         publish_transactions_clean(transactions_clean(rows), target)
         publish_table(loaded.coalesce(1), ledger)
-    files.unpersist()
     return read_published(spark, target).select(*CLEAN_COLUMNS)
 
 
