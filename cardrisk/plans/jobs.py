@@ -267,3 +267,58 @@ def incremental_file_load(spark: SparkSession, data_dir: str, batches: int = 3)
     target = target_for(spark, data_dir, f"incremental/{run}/transactions_clean")
     ledger = target_for(spark, data_dir, f"incremental/{run}/loaded_files")
     return load_files_in_batches(spark, raw, target, ledger, batches)
+
+
+# ---------------------------------------------------------------- data-quality and fraud-pattern reports
+
+
+def card_ref_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Card references stored in more than one spelling (case or surrounding spaces).
+
+    One row per stored spelling of such a reference: the normalised form
+    (trimmed, lower case), the spelling as stored, its distinct-record count
+    and the number of spellings of that reference.  Reports keyed by the
+    stored value split these cards; this list shows by how much.
+    """
+    from cardrisk.functions import normalized_card_ref
+
+    dedup = clean_stages(spark, data_dir).deduplicated.where(F.col("card_ref").isNotNull())
+    per_spelling = dedup.groupBy(normalized_card_ref("card_ref").alias("normalized_ref"), "card_ref").agg(
+        F.count(F.lit(1)).alias("rows")
+    )
+    spellings = per_spelling.groupBy("normalized_ref").agg(F.count(F.lit(1)).alias("variants"))
+    return (
+        per_spelling.join(spellings.where(F.col("variants") > 1), "normalized_ref")
+        .select("normalized_ref", F.col("card_ref").alias("variant"), "rows", "variants")
+    )
+
+
+def card_fraud_bursts(spark: SparkSession, data_dir: str, span_hours: int = 72) -> DataFrame:
+    """Per real card with fraud: the largest number of its frauds inside any 72-hour window.
+
+    Compromised cards see several frauds within a few days; a high burst
+    count flags them.  Frauds are the filled rows with class 1 and a time;
+    the count for each fraud covers [t - 72 h, t] of the same card (as
+    stored), and the card's burst is the maximum over its frauds.
+    """
+    from cardrisk.schema import MICROS_PER_HOUR
+
+    filled = _row_features(clean_stages(spark, data_dir).filled, keep_micros=True)
+    frauds = filled.where((F.col("class") == 1) & F.col("card_ref").isNotNull() & F.col("_ts_micros").isNotNull())
+    counts = rolling_card_features(
+        frauds.select("txn_id", "card_ref", "_ts_micros", "amount"),
+        key="card_ref",
+        count_span=span_hours * MICROS_PER_HOUR,
+        count_out="frauds_in_window",
+    )
+    return (
+        frauds.select("txn_id", "card_ref", "transaction_ts")
+        .join(counts.select("txn_id", "frauds_in_window"), "txn_id")
+        .groupBy("card_ref")
+        .agg(
+            F.count(F.lit(1)).alias("fraud_transactions"),
+            F.max("frauds_in_window").alias("max_frauds_72h"),
+            F.min("transaction_ts").alias("first_fraud_ts"),
+            F.max("transaction_ts").alias("last_fraud_ts"),
+        )
+    )

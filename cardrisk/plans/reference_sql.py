@@ -479,3 +479,23 @@ STREAM_NIGHT_ALERTS = _with(DEDUP_CTE) + """,
 timed AS (SELECT *, 1356998400000000 + CAST(round(time_seconds * 1000000.0) AS BIGINT) AS ts_us FROM dedup)
 SELECT txn_id, card_ref, make_timestamp(ts_us) AS transaction_ts, amount
 FROM timed WHERE ts_us IS NOT NULL AND CAST(floor(ts_us / 3600000000) % 24 AS INTEGER) BETWEEN 0 AND 5"""
+
+CARD_REF_SPELLING_VARIANTS = _with(DEDUP_CTE) + """,
+per_spelling AS (
+  SELECT lower(trim(card_ref)) AS normalized_ref, card_ref, COUNT(*) AS rows
+  FROM dedup WHERE card_ref IS NOT NULL GROUP BY 1, 2
+),
+spellings AS (SELECT normalized_ref, COUNT(*) AS variants FROM per_spelling GROUP BY 1 HAVING COUNT(*) > 1)
+SELECT p.normalized_ref, p.card_ref AS variant, p.rows, s.variants
+FROM per_spelling p JOIN spellings s USING (normalized_ref)"""
+
+CARD_FRAUD_BURSTS = _with(DEDUP_CTE, MEDIANS_CTE, FILLED_CTE, FEATURES_CTE) + """,
+frauds AS (
+  SELECT card_ref, ts_us, transaction_ts,
+    COUNT(*) OVER (PARTITION BY card_ref ORDER BY ts_us
+                   RANGE BETWEEN 259200000000 PRECEDING AND CURRENT ROW) AS w
+  FROM features WHERE class = 1 AND card_ref IS NOT NULL AND ts_us IS NOT NULL
+)
+SELECT card_ref, COUNT(*) AS fraud_transactions, MAX(w) AS max_frauds_72h,
+  MIN(transaction_ts) AS first_fraud_ts, MAX(transaction_ts) AS last_fraud_ts
+FROM frauds GROUP BY card_ref"""

@@ -39,6 +39,8 @@ CASES = [
     ("roc_auc_by_model", ref.ROC_AUC_BY_MODEL, ["name"]),
     ("best_model", ref.BEST_MODEL, ["name"]),
     ("average_roc_auc", ref.AVERAGE_ROC_AUC, ["models"]),
+    ("card_ref_spelling_variants", ref.CARD_REF_SPELLING_VARIANTS, ["variant"]),
+    ("card_fraud_bursts", ref.CARD_FRAUD_BURSTS, ["card_ref"]),
 ]
 
 MODULES = [jobs, model_jobs, scoring_jobs]
