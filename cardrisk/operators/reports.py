@@ -97,14 +97,11 @@ def fraud_summary_by_key(df: DataFrame, key: str, label: str = "class") -> DataF
 def flag_risky(summary: DataFrame, overall: DataFrame, rate_col: str = "fraud_rate") -> DataFrame:
     """is_risky = 1 when a card's rate is strictly above the overall per-transaction rate.
 
-    ``overall`` is a one-row frame with ``fraud_rate``; its broadcast is one row.
+    ``overall`` is a one-row frame with ``fraud_rate``; it enters as a scalar
+    subquery, evaluated once.
     """
-    g = overall.select(F.col("fraud_rate").alias("_global_rate"))
-    return (
-        summary.crossJoin(F.broadcast(g))
-        .withColumn("is_risky", F.coalesce((F.col(rate_col) > F.col("_global_rate")).cast("int"), F.lit(0)))
-        .drop("_global_rate")
-    )
+    global_rate = overall.select("fraud_rate").scalar()
+    return summary.withColumn("is_risky", F.coalesce((F.col(rate_col) > global_rate).cast("int"), F.lit(0)))
 
 
 def fraud_summary_by_card(df: DataFrame, key: str = "card_id") -> DataFrame:
@@ -229,27 +226,20 @@ def strongest_correlations(corr_long: DataFrame, columns: Sequence[str], k: int
 
 
 def kpi_statistics(stats: DataFrame, users: DataFrame, peak_hour: DataFrame, peak_date: DataFrame) -> DataFrame:
-    """The data part of the KPI row; rates as a percentage, NumPy-style rounding."""
-    s = stats.select(
+    """The data part of the KPI row; rates as a percentage, NumPy-style rounding.
+
+    The card count and the peaks are one-value results; they enter as scalar
+    subqueries (NULL when there is no peak, as for an empty table).
+    """
+    return stats.select(
         "total_transactions",
         "fraud_transactions",
         round_half_even(F.col("fraud_rate") * F.lit(100.0), 3).alias("fraud_rate"),
         round_half_even("avg_amount", 2).alias("avg_transaction_amount"),
         round_half_even("max_amount", 2).alias("max_transaction_amount"),
-    )
-    ph = peak_hour.select("peak_fraud_hour")
-    pdt = peak_date.select("peak_fraud_date")
-    # One-row frames; a missing peak (empty table) gives NULL, not an empty result.
-    one = s.crossJoin(users).join(ph, F.lit(True), "left").join(pdt, F.lit(True), "left")
-    return one.select(
-        "total_transactions",
-        "fraud_transactions",
-        "fraud_rate",
-        "avg_transaction_amount",
-        "max_transaction_amount",
-        "unique_users",
-        "peak_fraud_hour",
-        "peak_fraud_date",
+        users.select("unique_users").scalar().alias("unique_users"),
+        peak_hour.select("peak_fraud_hour").scalar().alias("peak_fraud_hour"),
+        peak_date.select("peak_fraud_date").scalar().alias("peak_fraud_date"),
     )
 
 

@@ -125,12 +125,16 @@ def fraud_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary
 
 
+def _kpi_row(stats: DataFrame, best: DataFrame) -> DataFrame:
+    run_date = F.date_format(F.current_timestamp(), "yyyy-MM-dd HH:mm:ss")
+    return stats.select("*", *[best.select(c).scalar().alias(c) for c in best.columns], run_date.alias("run_date"))
+
+
 def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The single KPI row: data statistics, peaks, the best trained model, run time (also exported)."""
     stats = kpi_statistics(spark, data_dir)
     best = P.best_of(P.performance_summary(P.modelling_run(spark, data_dir)))
-    run_date = F.date_format(F.current_timestamp(), "yyyy-MM-dd HH:mm:ss")
-    row = stats.crossJoin(best).withColumn("run_date", run_date)
+    row = _kpi_row(stats, best)
     export_csv(row, target_for(spark, data_dir, "reports/kpi_summary"))
     return row
 
@@ -166,9 +170,7 @@ def dashboard_report_export(spark: SparkSession, data_dir: str) -> DataFrame:
         "fraud_summary_by_hour": J.fraud_summary_by_hour(spark, data_dir),
         "fraud_summary_by_day": J.fraud_summary_by_day(spark, data_dir),
         "fraud_summary_by_user": J.fraud_summary_by_card(spark, data_dir),
-        "kpi_summary": J.kpi_statistics(spark, data_dir)
-        .crossJoin(P.best_of(summary))
-        .withColumn("run_date", F.date_format(F.current_timestamp(), "yyyy-MM-dd HH:mm:ss")),
+        "kpi_summary": _kpi_row(J.kpi_statistics(spark, data_dir), P.best_of(summary)),
         "feature_descriptions": J.feature_descriptions(spark, data_dir),
     }
     order = {
