@@ -25,12 +25,9 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardrisk.config import materialize
+from cardrisk.config import materialize, shuffle_partitions
 from cardrisk.operators.sampling import complete
 
-TRAIN_PARTITIONS = 8
-
-
 def to_training_frame(df: DataFrame, vec: str = "scaled", label: str = "label") -> DataFrame:
     """Rows with a complete feature array as (features vector, label), in a fixed layout.
 
@@ -42,7 +39,8 @@ def to_training_frame(df: DataFrame, vec: str = "scaled", label: str = "label")
     rows = df.where(complete(vec)).select(
         array_to_vector(F.col(vec)).alias("features"), F.col(label).cast("double").alias("label"), key.alias("_k")
     )
-    return materialize(rows.repartition(TRAIN_PARTITIONS, "_k").sortWithinPartitions("_k", "label").drop("_k"))
+    width = shuffle_partitions(df.sparkSession)
+    return materialize(rows.repartition(width, "_k").sortWithinPartitions("_k", "label").drop("_k"))
 
 
 def logistic_regression(n_rows: int, max_iter: int = 1000, c: float = 1.0) -> LogisticRegression:
@@ -67,14 +65,11 @@ def random_forest(trees: int = 200, depth: int = 8, features_per_split: int = 5,
         subsamplingRate=1.0,
         seed=seed,
         maxMemoryInMB=1024,
-        cacheNodeIds=True,
     )
 
 
 def boosted_trees(rounds: int = 200, depth: int = 6, step: float = 0.3, seed: int = 42) -> GBTClassifier:
-    return GBTClassifier(
-        maxIter=rounds, maxDepth=depth, stepSize=step, lossType="logistic", seed=seed, maxMemoryInMB=1024, cacheNodeIds=True
-    )
+    return GBTClassifier(maxIter=rounds, maxDepth=depth, stepSize=step, lossType="logistic", seed=seed, maxMemoryInMB=1024)
 
 
 def score(model, df: DataFrame, vec: str = "scaled", keep: Sequence[str] = ("id", "label")) -> DataFrame:
