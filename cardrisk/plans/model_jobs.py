@@ -91,27 +91,27 @@ def top_features_per_model(spark: SparkSession, data_dir: str, k: int = 4) -> Da
     return both.where(F.col("importance_rank") <= k).select("model", "importance_rank", "feature", "importance")
 
 
-def _stand_in(spark: SparkSession, data_dir: str) -> DataFrame:
-    return P.stand_in_scores(clean_stages(spark, data_dir).clean)
+def _rule_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.rule_scores(clean_stages(spark, data_dir).clean)
 
 
 def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Confusion counts, accuracy, precision, recall and F1 of three stand-in scorers on held-out rows."""
-    return M.classification_metrics(_stand_in(spark, data_dir))
+    """Confusion counts, accuracy, precision, recall and F1 of three single-feature rule scorers on held-out rows."""
+    return M.classification_metrics(_rule_scores(spark, data_dir))
 
 
 def roc_auc_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact ROC-AUC of the stand-in scorers on held-out rows."""
-    return M.roc_auc(_stand_in(spark, data_dir))
+    """Exact ROC-AUC of the rule scorers on held-out rows."""
+    return M.roc_auc(_rule_scores(spark, data_dir))
 
 
 def best_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stand-in scorer with the highest ROC-AUC, with its accuracy and F1."""
+    """The rule scorer with the highest ROC-AUC, with its accuracy and F1."""
     return M.best_model(roc_auc_by_model(spark, data_dir), classification_metrics(spark, data_dir))
 
 
 def average_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean ROC-AUC over the stand-in scorers."""
+    """Mean ROC-AUC over the rule scorers."""
     return M.average_roc_auc(roc_auc_by_model(spark, data_dir))
 
 

@@ -199,16 +199,16 @@ def best_of(summary: DataFrame) -> DataFrame:
     )
 
 
-# Stand-in scorers used to check the metric jobs without a trained model:
+# Single-feature rule scorers, used to check the metric jobs without a trained model:
 # probability = 1 / (1 + exp(a * v + b)) rounded half-to-even to 3 places.
-STAND_IN_SCORERS = [("v14_score", "v14", 1.0, 3.0), ("v12_score", "v12", 1.0, 3.0), ("v4_score", "v4", -1.0, 3.0)]
+RULE_SCORERS = [("v14_score", "v14", 1.0, 3.0), ("v12_score", "v12", 1.0, 3.0), ("v4_score", "v4", -1.0, 3.0)]
 
 
-def stand_in_scores(clean: DataFrame) -> DataFrame:
-    """name, id, label, probability, predicted_label of the stand-in scorers on held-out rows."""
+def rule_scores(clean: DataFrame) -> DataFrame:
+    """name, id, label, probability, predicted_label of the rule scorers on held-out rows."""
     test = clean.where(F.pmod(F.col("id"), F.lit(4)) == 0)
     parts = []
-    for name, col, a, b in STAND_IN_SCORERS:
+    for name, col, a, b in RULE_SCORERS:
         p = round_half_even(F.lit(1.0) / (F.lit(1.0) + F.exp(F.lit(a) * F.col(col) + F.lit(b))), 3)
         parts.append(
             test.select(

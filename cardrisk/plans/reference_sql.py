@@ -372,8 +372,8 @@ WHERE p1.idx < p2.idx AND c.correlation_value IS NOT NULL
 ORDER BY abs(c.correlation_value) DESC, p1.idx, p2.idx LIMIT 10"""
 )
 
-# Stand-in scorers on held-out rows (ids that are multiples of 4).
-_STAND_IN = """,
+# Single-feature rule scorers on held-out rows (ids that are multiples of 4).
+_RULE_SCORES = """,
 test AS (SELECT * FROM clean WHERE id % 4 = 0),
 scores AS (
   SELECT 'v14_score' AS name, id, class AS label, round_even(1.0 / (1.0 + exp(v14 + 3.0)) * 1000.0, 0) / 1000.0 AS p FROM test
@@ -410,15 +410,15 @@ auc AS (
   FROM below GROUP BY name
 )"""
 
-CLASSIFICATION_METRICS = _with(*_CLEAN_CHAIN) + _STAND_IN + "\nSELECT * FROM metrics"
+CLASSIFICATION_METRICS = _with(*_CLEAN_CHAIN) + _RULE_SCORES + "\nSELECT * FROM metrics"
 
-ROC_AUC_BY_MODEL = _with(*_CLEAN_CHAIN) + _STAND_IN + "\nSELECT * FROM auc"
+ROC_AUC_BY_MODEL = _with(*_CLEAN_CHAIN) + _RULE_SCORES + "\nSELECT * FROM auc"
 
-BEST_MODEL = _with(*_CLEAN_CHAIN) + _STAND_IN + """
+BEST_MODEL = _with(*_CLEAN_CHAIN) + _RULE_SCORES + """
 SELECT a.name, a.roc_auc, m.accuracy, m.f1 FROM auc a JOIN metrics m USING (name)
 ORDER BY a.roc_auc DESC NULLS LAST, a.name LIMIT 1"""
 
-AVERAGE_ROC_AUC = _with(*_CLEAN_CHAIN) + _STAND_IN + """
+AVERAGE_ROC_AUC = _with(*_CLEAN_CHAIN) + _RULE_SCORES + """
 SELECT count(roc_auc) AS models, avg(roc_auc) AS average_roc_auc FROM auc"""
 
 REQUEST_DEDUP = """

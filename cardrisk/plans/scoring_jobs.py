@@ -9,7 +9,7 @@ from cardrisk.operators import models as ML
 from cardrisk.operators.scoring import first_arrival, request_features
 from cardrisk.plans import modelling as P
 from cardrisk.plans.context import cached, clean_stages, target_for
-from cardrisk.schema import IMPUTED, REQUEST_COLUMNS
+from cardrisk.schema import IMPUTED, REQUEST_COLUMNS, WINDOW_7D
 from cardrisk.sources.landing_csv import ingest_landed_lines
 from cardrisk.sources.sinks import publish_table, read_published
 from cardrisk.sources.tables import read_landed_lines, read_raw_transactions, read_requests
@@ -107,8 +107,20 @@ def make_stream_scorer(spark: SparkSession, data_dir: str):
     name = best_model_name(spark, data_dir)
 
     def score_batch(new: DataFrame, earlier: DataFrame) -> DataFrame:
-        requests = earlier.select(*REQUEST_COLUMNS).unionByName(new.select(*REQUEST_COLUMNS))
-        feats = request_features(requests, stages.filled, stages.medians).join(
+        new_requests = new.select(*REQUEST_COLUMNS)
+        # Only rows that can fall inside a new request's windows are needed:
+        # the same card, from 7 days before its earliest new request on, plus
+        # the card's untimed rows (they form their own frame).
+        reach = new_requests.where(F.col("card_ref").isNotNull()).groupBy("card_ref").agg(
+            (F.min("time_seconds") - F.lit(float(WINDOW_7D // 1_000_000))).alias("_from")
+        )
+
+        def relevant(df: DataFrame) -> DataFrame:
+            keep = F.col("time_seconds").isNull() | (F.col("time_seconds") >= F.col("_from"))
+            return df.join(reach, "card_ref").where(keep).drop("_from")
+
+        requests = relevant(earlier.select(*REQUEST_COLUMNS)).unionByName(new_requests)
+        feats = request_features(requests, relevant(stages.filled), stages.medians).join(
             new.select("request_id"), "request_id", "left_semi"
         )
         return score_requests(feats, trained, name)
