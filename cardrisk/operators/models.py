@@ -11,9 +11,8 @@ The three compared models and their settings:
   learning rate 0.3, seed 42.  MLlib's booster is first order and has no leaf
   penalty, so it approximates rather than reproduces a second-order booster.
 
-Training data is hash-partitioned on its content to a fixed width and
-sorted, so the seeded samplers see the same partitions whatever the upstream
-layout.
+Training data is hash-partitioned on its content and sorted, so the seeded
+samplers see the same partitions whatever the upstream layout.
 """
 
 from __future__ import annotations
@@ -25,7 +24,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardrisk.config import materialize, shuffle_partitions
+from cardrisk.config import materialize
 from cardrisk.operators.sampling import complete
 
 def to_training_frame(df: DataFrame, vec: str = "scaled", label: str = "label") -> DataFrame:
@@ -39,8 +38,10 @@ def to_training_frame(df: DataFrame, vec: str = "scaled", label: str = "label")
     rows = df.where(complete(vec)).select(
         array_to_vector(F.col(vec)).alias("features"), F.col(label).cast("double").alias("label"), key.alias("_k")
     )
-    width = shuffle_partitions(df.sparkSession)
-    return materialize(rows.repartition(width, "_k").sortWithinPartitions("_k", "label").drop("_k"))
+    # Hash partitioning by content at the session's shuffle width; adaptive
+    # execution merges partitions by their (deterministic) sizes, so small
+    # training sets are not spread over hundreds of near-empty tasks.
+    return materialize(rows.repartition("_k").sortWithinPartitions("_k", "label").drop("_k"))
 
 
 def logistic_regression(n_rows: int, max_iter: int = 1000, c: float = 1.0) -> LogisticRegression:
