@@ -96,7 +96,7 @@ def rolling_card_features(
 ) -> DataFrame:
     """Trailing count and prior mean amount per key, for every row.
 
-    Returns (id_col, count_out, mean_out) for every input row.
+    Returns (id_col, key, count_out, mean_out) for every input row.
 
     * ``count_out``: the key's rows with time in [t - count_span, t], the row
       itself and same-time rows included.
@@ -164,7 +164,7 @@ def rolling_card_features(
     def at(probe: int, v: str):
         return F.sum(F.when(F.col("probe") == probe, F.col(f"before_{v}")))
 
-    pivot = totals.groupBy("_id").agg(
+    pivot = totals.groupBy("_id", "_key").agg(
         (at(1, "w_all") - at(2, "w_all")).alias("_count"),
         (at(3, "w_amt") - at(4, "w_amt")).alias("_n_amt"),
         (
@@ -173,10 +173,12 @@ def rolling_card_features(
     )
     timed_out = pivot.select(
         F.col("_id"),
+        F.col("_key"),
         F.col("_count").cast("long").alias(count_out),
         F.when(
             F.col("_n_amt") > 0,
-            F.col("_units").cast("double") / F.lit(1_000_000.0) / F.col("_n_amt").cast("double"),
+            (F.col("_units").cast("decimal(38,0)") * F.lit("0.000001").cast("decimal(7,6)")).cast("decimal(38,6)").cast("double")
+            / F.col("_n_amt").cast("double"),
         )
         .otherwise(F.lit(0.0))
         .alias(mean_out),
@@ -191,6 +193,7 @@ def rolling_card_features(
     )
     untimed_out = untimed.join(untimed_stats, "_key").select(
         F.col("_id"),
+        F.col("_key"),
         F.col("_cnt").cast("long").alias(count_out),
         F.when(F.col("_n_amt") > 0, F.col("_sum").cast("double") / F.col("_n_amt").cast("double"))
         .otherwise(F.lit(0.0))
@@ -198,6 +201,11 @@ def rolling_card_features(
     )
 
     keyless = base.where(F.col("_key").isNull()).select(
-        F.col("_id"), F.lit(None).cast("long").alias(count_out), F.lit(None).cast("double").alias(mean_out)
+        F.col("_id"), F.col("_key"), F.lit(None).cast("long").alias(count_out), F.lit(None).cast("double").alias(mean_out)
+    )
+    return (
+        timed_out.unionByName(untimed_out)
+        .unionByName(keyless)
+        .withColumnRenamed("_id", id_col)
+        .withColumnRenamed("_key", key)
     )
-    return timed_out.unionByName(untimed_out).unionByName(keyless).withColumnRenamed("_id", id_col)

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from cardrisk.config import materialize
 from cardrisk.operators.cleaning import dedup_keep_first, default_label, impute_median
+from cardrisk.functions import card_label
 from cardrisk.operators.features import assign_card_bucket, card_hash, rolling_card_features, row_features
 from cardrisk.operators.selection import exact_lower_medians
 from cardrisk.schema import CLEAN_COLUMNS, IMPUTED, N_CARDS
@@ -54,17 +55,16 @@ def clean_from_filled(filled: DataFrame, n_cards: int = N_CARDS) -> DataFrame:
     """
     wide = row_features(filled, keep_micros=True)
     narrow = wide.select("txn_id", "time_seconds", "amount", "_ts_micros")
-    carded = assign_card_bucket(narrow, n_cards=n_cards)
-    carded = carded.select("txn_id", "card_bucket", "card_id", "_ts_micros", "amount")
+    carded = assign_card_bucket(narrow, n_cards=n_cards).select("txn_id", "card_bucket", "_ts_micros", "amount")
+    # Windows keyed by the bucket (an int sorts faster than the label); the
+    # result carries the bucket, so one join by id completes the table.
     rolling = rolling_card_features(
         carded,
-        key="card_id",
+        key="card_bucket",
         count_out="transactions_per_user_last_24h",
         mean_out="avg_amount_last_7days",
-    )
-    joined = wide.drop("_ts_micros").join(carded.select("txn_id", "card_bucket", "card_id"), "txn_id").join(
-        rolling, "txn_id"
-    )
+    ).withColumn("card_id", card_label("card_bucket"))
+    joined = wide.drop("_ts_micros").join(rolling, "txn_id")
     return joined.withColumnRenamed("txn_id", "id").select(*CLEAN_COLUMNS)
 
 

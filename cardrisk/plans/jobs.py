@@ -66,9 +66,7 @@ def card_ref_rolling_features(spark: SparkSession, data_dir: str) -> DataFrame:
     filled = clean_stages(spark, data_dir).filled
     timed = _row_features(filled, keep_micros=True).select("txn_id", "card_ref", "_ts_micros", "amount")
     rolling = rolling_card_features(timed, key="card_ref")
-    return timed.select("txn_id", "card_ref").join(rolling, "txn_id").select(
-        "txn_id", "card_ref", "txn_count_24h", "avg_amount_prior_7d"
-    )
+    return rolling.select("txn_id", "card_ref", "txn_count_24h", "avg_amount_prior_7d")
 
 
 def etl_transactions_clean(spark: SparkSession, data_dir: str) -> DataFrame:
