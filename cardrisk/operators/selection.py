@@ -6,11 +6,11 @@ selection here is exact and scales:
 
 1. one pass: per column, the count and an approximate bracket around the
    wanted rank (``percentile_approx``, rank error at most n / accuracy);
-2. one pass: values below the bracket and inside it, to verify the bracket
-   (an open side is used when the approximation missed) and to narrow it
-   again while it still holds too many values;
-3. one pass: only the values inside the bracket, counted per distinct value,
-   give the exact value at the wanted rank.
+2. one pass: the count of values below the bracket and the values inside
+   it, counted per distinct value, give the exact value at the wanted rank.
+   When the approximation missed (the rank lies outside the bracket) an open
+   side is used, and a bracket that still holds too many values is narrowed
+   again with the values inside it; both are rare extra passes.
 
 Only a few numbers per column reach the driver.
 """
@@ -23,6 +23,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardrisk.config import materialize
+
 DEFAULT_ACCURACY = 10_000
 MAX_CANDIDATES = 2_000_000
 
@@ -91,65 +93,84 @@ def kth_smallest(
     below: dict[str, int] = {}
     inside: dict[str, int] = {}
 
-    for _ in range(64):
-        counts = df.agg(
-            *[
-                F.count_if(columns[c] < F.lit(lo[c])).alias(f"lt_{i}")
-                if lo[c] is not None
-                else F.lit(0).alias(f"lt_{i}")
-                for i, c in enumerate(live)
-            ],
-            *[F.count_if(_in_bracket(columns[c], lo[c], hi[c])).alias(f"in_{i}") for i, c in enumerate(live)],
-        ).first()
-        retry = []
-        for i, c in enumerate(live):
-            below[c], inside[c] = int(counts[f"lt_{i}"]), int(counts[f"in_{i}"])
-            if below[c] >= k[c]:
-                lo[c] = None
-                retry.append(c)
-            elif below[c] + inside[c] < k[c]:
-                hi[c] = None
-                retry.append(c)
-        if retry:
-            continue
-        wide = [c for c in live if inside[c] > max_candidates]
-        if not wide:
-            break
-        # Narrow brackets that still hold too many values, using only those values.
-        sub = df.agg(
-            *[
-                F.percentile_approx(
-                    F.when(_in_bracket(columns[c], lo[c], hi[c]), columns[c]),
-                    [
-                        max(0.0, (k[c] - below[c]) / inside[c] - 2 * eps),
-                        min(1.0, (k[c] - below[c]) / inside[c] + 2 * eps),
-                    ],
-                    accuracy,
-                ).alias(f"b_{i}")
-                for i, c in enumerate(wide)
-            ]
-        ).first()
-        for i, c in enumerate(wide):
-            lo[c], hi[c] = sub[f"b_{i}"]
+    # Usually one scan finishes the job: it counts values below each bracket
+    # and gathers the bracketed values; the loop below only runs when an
+    # approximate bracket missed the wanted rank or holds too many values.
+    def settle(cand: DataFrame) -> bool:
+        below.clear()
+        inside.clear()
+        for row in cand.groupBy("col", "below").agg(F.sum("count").alias("n")).collect():
+            (below if row["below"] else inside)[live[row["col"]]] = int(row["n"])
+        return all(below.get(c, 0) < k[c] <= below.get(c, 0) + inside.get(c, 0) for c in live)
+
+    cand = _bracket_candidates(df, live, columns, lo, hi)
+    settled = settle(cand) and all(inside.get(c, 0) <= max_candidates for c in live)
+
+    if not settled:
+        for _ in range(64):
+            counts = df.agg(
+                *[
+                    F.count_if(columns[c] < F.lit(lo[c])).alias(f"lt_{i}")
+                    if lo[c] is not None
+                    else F.lit(0).alias(f"lt_{i}")
+                    for i, c in enumerate(live)
+                ],
+                *[F.count_if(_in_bracket(columns[c], lo[c], hi[c])).alias(f"in_{i}") for i, c in enumerate(live)],
+            ).first()
+            retry = []
+            for i, c in enumerate(live):
+                below[c], inside[c] = int(counts[f"lt_{i}"]), int(counts[f"in_{i}"])
+                if below[c] >= k[c]:
+                    lo[c] = None
+                    retry.append(c)
+                elif below[c] + inside[c] < k[c]:
+                    hi[c] = None
+                    retry.append(c)
+            if retry:
+                continue
+            # A bracket of one repeated value cannot narrow further.
+            wide = [c for c in live if inside[c] > max_candidates and (lo[c] is None or hi[c] is None or lo[c] < hi[c])]
+            if not wide:
+                break
+            # Narrow brackets that still hold too many values, using only those values.
+            sub = df.agg(
+                *[
+                    F.percentile_approx(
+                        F.when(_in_bracket(columns[c], lo[c], hi[c]), columns[c]),
+                        [
+                            max(0.0, (k[c] - below[c]) / inside[c] - 2 * eps),
+                            min(1.0, (k[c] - below[c]) / inside[c] + 2 * eps),
+                        ],
+                        accuracy,
+                    ).alias(f"b_{i}")
+                    for i, c in enumerate(wide)
+                ]
+            ).first()
+            changed = False
+            for i, c in enumerate(wide):
+                new_lo, new_hi = sub[f"b_{i}"]
+                if (new_lo, new_hi) != (lo[c], hi[c]):
+                    lo[c], hi[c] = new_lo, new_hi
+                    changed = True
+            if not changed:
+                break
+        cand = _bracket_candidates(df, live, columns, lo, hi)
+        if not settle(cand):
+            # Open brackets on the missing side always contain the rank.
+            for c in live:
+                if below.get(c, 0) >= k[c]:
+                    lo[c] = None
+                if below.get(c, 0) + inside.get(c, 0) < k[c]:
+                    hi[c] = None
+            cand = _bracket_candidates(df, live, columns, lo, hi)
+            settle(cand)
 
     # Exact pick among the bracketed values, counted per distinct value.
-    parts = [
-        F.when(_in_bracket(columns[c], lo[c], hi[c]), F.struct(F.lit(i).alias("col"), columns[c].alias("value")))
-        for i, c in enumerate(live)
-    ]
-    cand = (
-        df.select(F.explode(F.array(*parts)).alias("cand"))
-        .where(F.col("cand").isNotNull())
-        .select("cand.col", "cand.value")
-        .groupBy("col", "value")
-        .count()
-    )
-    need = F.create_map(
-        *[x for i, c in enumerate(live) for x in (F.lit(i), F.lit(k[c] - below[c]))]
-    )
+    need = F.create_map(*[x for i, c in enumerate(live) for x in (F.lit(i), F.lit(k[c] - below.get(c, 0)))])
     upto = Window.partitionBy("col").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
     picked = (
-        cand.withColumn("cum", F.sum("count").over(upto))
+        cand.where(~F.col("below"))
+        .withColumn("cum", F.sum("count").over(upto))
         .withColumn("need", need[F.col("col")])
         .where(F.col("cum") >= F.col("need"))
         .groupBy("col")
@@ -161,6 +182,22 @@ def kth_smallest(
     return result
 
 
+def _bracket_candidates(df: DataFrame, live: list[str], columns: Mapping[str, Column], lo: dict, hi: dict) -> DataFrame:
+    """Per column: one (below=True) row counting values under the bracket, and
+    the bracketed values with their counts.  Map-side aggregation keeps the
+    shuffle to at most one row per distinct bracketed value and task."""
+    parts = []
+    for i, c in enumerate(live):
+        v = columns[c]
+        under = (v < F.lit(lo[c])) if lo[c] is not None else F.lit(False)
+        parts.append(
+            F.when(under, F.struct(F.lit(i).alias("col"), F.lit(True).alias("below"), F.lit(None).cast(df.select(v).schema[0].dataType).alias("value")))
+            .when(_in_bracket(v, lo[c], hi[c]), F.struct(F.lit(i).alias("col"), F.lit(False).alias("below"), v.alias("value")))
+        )
+    rows = df.select(F.explode(F.array(*parts)).alias("c")).where(F.col("c").isNotNull()).select("c.*")
+    return materialize(rows.groupBy("col", "below", "value").count())
+
+
 def exact_lower_medians(df: DataFrame, cols: list[str], **kw) -> dict[str, float | None]:
     """Lower median (value at rank ceil(n/2)) of each column, NULLs ignored."""
     return kth_smallest(df, {c: F.col(c) for c in cols}, **kw)
