@@ -1,9 +1,8 @@
 """Shared per-session state of the jobs: the cleaned stages of a data folder.
 
 Many reports read the same feature table.  Within one Spark application the
-table of a data folder is built once, its lineage cut (see
-``config.materialize``), and reused; a different application or folder
-builds its own.
+table of a data folder is built and published once, and every report reads
+the published version; a different application or folder builds its own.
 """
 
 from __future__ import annotations
@@ -14,8 +13,9 @@ import threading
 
 from pyspark.sql import SparkSession
 
-from cardrisk.config import materialize, output_root, prepare_session
-from cardrisk.plans.etl import CleanStages, build_clean_stages
+from cardrisk.config import output_root, prepare_session
+from cardrisk.plans.etl import CleanStages, build_clean_stages, publish_transactions_clean
+from cardrisk.schema import CLEAN_COLUMNS
 from cardrisk.sources.tables import read_raw_transactions
 
 _LOCK = threading.RLock()
@@ -36,7 +36,11 @@ def clean_stages(spark: SparkSession, data_dir: str, n_cards: int = 2000) -> Cle
         if stages is None:
             raw = read_raw_transactions(spark, data_dir)
             stages = build_clean_stages(raw, n_cards)
-            stages.clean = materialize(stages.clean)
+            # The published table is the one copy reports read: building it
+            # once both publishes it and cuts the lineage of every report.
+            name = "transactions_clean" if n_cards == 2000 else f"transactions_clean_{n_cards}"
+            version = publish_transactions_clean(stages.clean, target_for(spark, data_dir, name))
+            stages.clean = spark.read.parquet(version).select(*CLEAN_COLUMNS)
             _STAGES[key] = stages
         return stages
 

@@ -72,13 +72,12 @@ def card_ref_rolling_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def etl_transactions_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and publish the 39-column feature table; returns the published version.
 
-    Each run writes a new version (laid out by transaction date, sorted by
+    The build writes a new version (laid out by transaction date, sorted by
     card and time) and makes it current; the same input gives the same table.
+    Within one application the table is built once and reused by every report.
     """
-    clean = clean_stages(spark, data_dir).clean
-    target = target_for(spark, data_dir, "transactions_clean")
-    publish_transactions_clean(clean, target)
-    return read_published(spark, target).select(*CLEAN_COLUMNS)
+    clean_stages(spark, data_dir)
+    return read_published(spark, target_for(spark, data_dir, "transactions_clean")).select(*CLEAN_COLUMNS)
 
 
 def load_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
