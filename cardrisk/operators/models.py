@@ -11,12 +11,14 @@ The three compared models and their settings:
   learning rate 0.3, seed 42.  MLlib's booster is first order and has no leaf
   penalty, so it approximates rather than reproduces a second-order booster.
 
-Training data is hash-partitioned on its content and sorted, so the seeded
-samplers see the same partitions whatever the upstream layout.
+Training data is hash-partitioned on its content to a width set by the
+cluster's cores and the data size, and sorted, so the seeded samplers see the
+same partitions whatever the upstream layout.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
@@ -24,7 +26,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardrisk.config import materialize
+from cardrisk.config import materialize, shuffle_partitions
 from cardrisk.operators.sampling import complete
 
 def to_training_frame(df: DataFrame, vec: str = "scaled", label: str = "label") -> DataFrame:
@@ -38,10 +40,24 @@ def to_training_frame(df: DataFrame, vec: str = "scaled", label: str = "label")
     rows = df.where(complete(vec)).select(
         array_to_vector(F.col(vec)).alias("features"), F.col(label).cast("double").alias("label"), key.alias("_k")
     )
-    # Hash partitioning by content at the session's shuffle width; adaptive
-    # execution merges partitions by their (deterministic) sizes, so small
-    # training sets are not spread over hundreds of near-empty tasks.
-    return materialize(rows.repartition("_k").sortWithinPartitions("_k", "label").drop("_k"))
+    return materialize(rows.repartition(training_width(rows), "_k").sortWithinPartitions("_k", "label").drop("_k"))
+
+
+ROWS_PER_TRAINING_TASK = 1_000_000
+
+
+def training_width(rows: DataFrame) -> int:
+    """Partitions for training data: every core busy, about a million rows per
+    task on big data, never more than the session's shuffle width.
+
+    Tree learners run one job per tree level, so hundreds of near-empty
+    partitions cost more than they help, while one partition leaves the
+    other cores idle.
+    """
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    by_size = math.ceil(rows.count() / ROWS_PER_TRAINING_TASK)
+    return max(1, min(shuffle_partitions(spark), max(cores, by_size)))
 
 
 def logistic_regression(n_rows: int, max_iter: int = 1000, c: float = 1.0) -> LogisticRegression:
