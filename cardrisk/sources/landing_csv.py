@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardrisk.config import materialize
 from cardrisk.operators.ranking import global_row_number
 from cardrisk.schema import COMPONENTS
 
@@ -74,7 +75,8 @@ def ingest_landed_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     the run.  Rejected files: file_name, data_lines, bad_lines,
     first_bad_line.  A file delivered twice counts once.
     """
-    parsed = parse_lines(lines)
+    # Parsed once: both the accepted rows and the rejection report read it.
+    parsed = materialize(parse_lines(lines))
     verdicts = file_verdicts(parsed)
     rejected = verdicts.where(F.col("bad_lines") > 0)
     accepted = parsed.join(verdicts.where(F.col("bad_lines") == 0).select("file_name"), "file_name", "left_semi")
