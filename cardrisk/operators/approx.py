@@ -35,7 +35,8 @@ def approximate_neighbors(
 ) -> DataFrame:
     """Up to k approximate nearest other rows per row: id, neighbor_rank, neighbor_id, distance."""
     base = rows.select(F.col(id_col).cast("long").alias("id"), F.col(vec).alias("vec"))
-    dim = len(base.first()["vec"]) if base.first() is not None else 0
+    first = base.first()
+    dim = len(first["vec"]) if first is not None else 0
     if dim == 0:
         return base.select("id", F.lit(None).cast("int").alias("neighbor_rank"), F.lit(None).cast("long").alias("neighbor_id"), F.lit(None).cast("double").alias("distance")).limit(0)
     rng = np.random.default_rng(seed)
