@@ -38,7 +38,12 @@ def approximate_neighbors(
     first = base.first()
     dim = len(first["vec"]) if first is not None else 0
     if dim == 0:
-        return base.select("id", F.lit(None).cast("int").alias("neighbor_rank"), F.lit(None).cast("long").alias("neighbor_id"), F.lit(None).cast("double").alias("distance")).limit(0)
+        return base.where(F.lit(False)).select(
+            "id",
+            F.lit(None).cast("int").alias("neighbor_rank"),
+            F.lit(None).cast("long").alias("neighbor_id"),
+            F.lit(None).cast("double").alias("distance"),
+        )
     rng = np.random.default_rng(seed)
     dirs = rng.standard_normal((directions, dim))
     projected = base.select(
