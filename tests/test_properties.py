@@ -59,3 +59,32 @@ def test_dedup_keeps_lowest_id_and_is_idempotent(spark, rows):
     assert dedup_keep_first(out, keys=["a", "b", "c"]).count() == out.count()
     again = dedup_keep_first(df.repartition(4), keys=["a", "b", "c"])
     assert sorted(r.txn_id for r in again.collect()) == expected
+
+
+@SETTINGS
+@given(
+    numbers=st.lists(
+        st.one_of(
+            st.integers(-10**12, 10**12).map(float),
+            st.decimals(min_value=-10**9, max_value=10**9, places=3, allow_nan=False, allow_infinity=False).map(float),
+        ),
+        min_size=1,
+        max_size=30,
+    )
+)
+def test_plain_decimal_text_reads_back_without_exponent(spark, numbers):
+    from cardrisk.functions import plain_decimal_text
+
+    df = spark.createDataFrame([(x,) for x in numbers], "x double")
+    for x, text in df.select("x", plain_decimal_text("x").alias("t")).collect():
+        assert float(text) == x
+        assert "e" not in text.lower() and not text.endswith(".")
+        assert "." not in text or not text.endswith("0")
+
+
+def test_plain_decimal_text_examples(spark):
+    from cardrisk.functions import plain_decimal_text
+
+    df = spark.createDataFrame([(100.0,), (20.5,), (0.0,), (1e7,), (-1.0,), (-0.0,), (149.62,)], "x double")
+    got = [r.t for r in df.select(plain_decimal_text("x").alias("t")).collect()]
+    assert got == ["100", "20.5", "0", "10000000", "-1", "0", "149.62"]
