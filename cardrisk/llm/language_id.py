@@ -34,8 +34,13 @@ def language_dictionaries(docs: DataFrame, learn: Column | None = None, texts_pe
     usable = F.col("lang").isNotNull() & F.col("doc_id").isNotNull()
     if learn is not None:
         usable &= learn
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    chosen = docs.where(usable).select("doc_id", "lang").withColumn("rank", rank).where(F.col("rank") <= texts_per_language)
+    order = [F.xxhash64("doc_id"), F.col("doc_id")]
+    slot = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(256))
+    # First within 256 slots of each language, so that no task sees more than a bounded part of a common one.
+    chosen = docs.where(usable).select("doc_id", "lang", slot.alias("slot"))
+    for groups in (["lang", "slot"], ["lang"]):
+        rank = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
+        chosen = chosen.withColumn("rank", rank).where(F.col("rank") <= texts_per_language)
     share = max(1, dictionary_bytes // texts_per_language)
     length = F.length("text")
     # A passage from the middle; beginnings are often titles.
