@@ -14,9 +14,10 @@ from __future__ import annotations
 
 import os
 import re
+from bisect import insort
 from collections.abc import Iterator
 from functools import lru_cache
-from heapq import heappop, heappush, nsmallest
+from heapq import nsmallest
 from math import inf
 from struct import pack
 
@@ -29,7 +30,6 @@ from cardrisk.llm.batches import map_columns
 
 PIECE_MODEL = "piece_bpe_32k.model"
 _SPACE = "▁"  # stands for a space in pieces
-_CHUNKS = re.compile(r" *[^ ]+| +")
 
 _SEGMENTED = pa.schema([("doc_id", pa.int64()), ("rank", pa.int32()), ("score", pa.float64()), ("ids", pa.binary())])
 _DECODED = pa.schema([("doc_id", pa.int64()), ("rank", pa.int32()), ("score", pa.float64()), ("n_pieces", pa.int64()), ("ids", pa.binary()), ("text", pa.string())])
@@ -51,7 +51,7 @@ class PieceLattice:
     occurs in a text itself, which keeps decoding exact.
     """
 
-    def __init__(self, model: bytes, n: int = 2, remembered: int = 700_000):
+    def __init__(self, model: bytes, n: int = 2, remembered: int = 400_000):
         from sentencepiece import SentencePieceProcessor
 
         vocabulary = SentencePieceProcessor(model_proto=model)
@@ -75,11 +75,15 @@ class PieceLattice:
         #: Every beginning of a piece, with the score and id of those that are pieces themselves.
         self.opening = {p[:k]: self.pieces.get(p[:k]) for p in self.pieces for k in range(1, len(p) + 1)}
         self.joined = {p[k : k + 2] for p in self.pieces for k in range(len(p) - 1)}
+        # Chunks end before a space or after a word.  A sign that some piece joins to a mark is no part of a word here.
+        joining = "".join(sorted({re.escape(p[0]) for p in self.joined if re.fullmatch(r"\w[^\w ]", p)}))
+        word, mark = rf"[^\W{joining}]", rf"(?:[^\w ]|[{joining}])" if joining else r"[^\w ]"
+        self.chunks = re.compile(rf" *{mark}*{word}+| *{mark}+| +")
         self.chunked = not any(p[1] == " " != p[0] for p in self.joined)
         self.known: dict[str, list[Segmentation]] = {}
 
     def search(self, text: str) -> list[Segmentation]:
-        """The best segmentations of one part of the lattice, best first; equal ones by their ids."""
+        """The best segmentations of one part of the lattice, best first."""
         size, opening = len(text), self.opening
         ends: list[list[tuple[int, float, bytes]]] = [[] for _ in range(size + 1)]
         best = [0.0] + [-inf] * size
@@ -97,15 +101,21 @@ class PieceLattice:
             if text[start] not in self.pieces:
                 ends[start + 1].append((start, self.unknown, b"".join(self.bytes_at[b] for b in text[start].encode())))
                 best[start + 1] = max(best[start + 1], so_far + self.unknown)
+        # The estimates are exact: each entry stands for a finished segmentation of that score,
+        # so no more entries than segmentations still wanted can matter.
         found: list[Segmentation] = []
-        queue = [(-best[-1], b"", len(text), 0.0)]
+        queue = [(-best[size], b"", size, 0.0)]
         while queue and len(found) < self.n:
-            _, ids, at, score = heappop(queue)
+            _, ids, at, score = queue.pop(0)
             if not at:
                 found.append((score, ids))
                 continue
+            wanted = self.n - len(found)
             for start, value, own in ends[at]:
-                heappush(queue, (-(best[start] + value + score), own + ids, start, value + score))
+                loss = -(best[start] + value + score)
+                if len(queue) < wanted or loss < queue[-1][0]:
+                    insort(queue, (loss, own + ids, start, value + score))
+                    del queue[wanted:]
         return found
 
     def _combine(self, parts: list[list[Segmentation]]) -> list[Segmentation]:
@@ -147,7 +157,7 @@ class PieceLattice:
         if len(self.known) > self.remembered:
             self.known = {}
         known = self.known
-        chunks = _CHUNKS.findall(text) if self.chunked else [text]
+        chunks = self.chunks.findall(text) if self.chunked else [text]
         return self._combine([known.get(c) or self._learn(c) for c in chunks])
 
     def decode(self, ids: bytes) -> str:
