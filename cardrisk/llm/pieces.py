@@ -18,6 +18,7 @@ from bisect import insort
 from collections.abc import Iterator
 from functools import lru_cache
 from heapq import nsmallest
+from itertools import count
 from math import inf
 from struct import pack
 
@@ -35,6 +36,8 @@ _SEGMENTED = pa.schema([("doc_id", pa.int64()), ("rank", pa.int32()), ("score",
 _DECODED = pa.schema([("doc_id", pa.int64()), ("rank", pa.int32()), ("score", pa.float64()), ("n_pieces", pa.int64()), ("ids", pa.binary()), ("text", pa.string())])
 
 Segmentation = tuple[float, bytes]
+#: Best score and ids of a part, then what each further choice loses and its ids.
+Part = tuple
 
 
 def read_piece_model(path: str | None = None) -> bytes:
@@ -51,7 +54,7 @@ class PieceLattice:
     occurs in a text itself, which keeps decoding exact.
     """
 
-    def __init__(self, model: bytes, n: int = 2, remembered: int = 400_000):
+    def __init__(self, model: bytes, n: int = 2, remembered: int = 200_000):
         from sentencepiece import SentencePieceProcessor
 
         vocabulary = SentencePieceProcessor(model_proto=model)
@@ -59,16 +62,13 @@ class PieceLattice:
         self.n, self.remembered = n, remembered
         self.bytes_at = {}
         self.pieces: dict[str, tuple[float, bytes]] = {}
-        self.decoded = [b""] * size
         for i in range(size):
             piece = vocabulary.id_to_piece(i)
             if vocabulary.is_byte(i):
                 self.bytes_at[int(piece[1:-1], 16)] = pack("<I", i)
-                self.decoded[i] = bytes([int(piece[1:-1], 16)])
             elif not (vocabulary.is_control(i) or vocabulary.is_unknown(i) or vocabulary.is_unused(i)):
                 own = piece.replace(_SPACE, " ")
                 self.pieces[own] = (vocabulary.get_score(i), pack("<I", i))
-                self.decoded[i] = own.encode()
         least = min(s for s, _ in self.pieces.values() if s > -1e8)  # runs of spaces have a far lower one
         self.pieces = {p: (max(s, least - 1), i) for p, (s, i) in self.pieces.items()}
         self.unknown = least - 10
@@ -80,7 +80,7 @@ class PieceLattice:
         word, mark = rf"[^\W{joining}]", rf"(?:[^\w ]|[{joining}])" if joining else r"[^\w ]"
         self.chunks = re.compile(rf" *{mark}*{word}+| *{mark}+| +")
         self.chunked = not any(p[1] == " " != p[0] for p in self.joined)
-        self.known: dict[str, list[Segmentation]] = {}
+        self.known: dict[str, Part] = {}
 
     def search(self, text: str) -> list[Segmentation]:
         """The best segmentations of one part of the lattice, best first."""
@@ -118,35 +118,40 @@ class PieceLattice:
                     del queue[wanted:]
         return found
 
-    def _combine(self, parts: list[list[Segmentation]]) -> list[Segmentation]:
+    @staticmethod
+    def _part(found: list[Segmentation]) -> Part:
+        best = found[0][0]
+        others = [x for score, ids in found[1:] for x in (best - score, ids)]
+        return (best, found[0][1], *(others or (inf,)))
+
+    def _combine(self, parts: list[Part]) -> list[Segmentation]:
         """Best choices of one segmentation from each part."""
+        total, ids = sum([p[0] for p in parts]), [p[1] for p in parts]
         # A part whose second choice loses more than n - 1 other parts' do can't differ from its first choice.
-        losses = ((p[0][0] - p[1][0], i) for i, p in enumerate(parts) if len(p) > 1)
-        open_parts = sorted(i for _, i in nsmallest(self.n - 1, losses))
-        total = sum(p[0][0] for p in parts)
+        open_parts = sorted(i for loss, i in nsmallest(self.n - 1, zip([p[2] for p in parts], count(), strict=False)) if loss < inf)
         choices: list[tuple[float, tuple[int, ...]]] = [(0.0, ())]
         for i in open_parts:
-            made = [(loss + parts[i][0][0] - s, (*picks, k)) for loss, picks in choices for k, (s, _) in enumerate(parts[i])]
-            choices = sorted(made)[: self.n]
+            losses = (0.0, *parts[i][2::2])
+            choices = sorted((loss + more, (*picks, k)) for loss, picks in choices for k, more in enumerate(losses))[: self.n]
         out = []
         for loss, picks in choices:
-            ids = [p[0][1] for p in parts]
+            chosen = ids.copy() if any(picks) else ids
             for i, k in zip(open_parts, picks, strict=True):
-                ids[i] = parts[i][k][1]
-            out.append((total - loss, b"".join(ids)))
+                chosen[i] = parts[i][2 * k + 1]
+            out.append((total - loss, b"".join(chosen)))
         return out
 
-    def _learn(self, chunk: str) -> list[Segmentation]:
+    def _learn(self, chunk: str) -> Part:
         known, parts, start = self.known, [], 0
         for end in range(1, len(chunk) + 1):
             if end == len(chunk) or chunk[end - 1 : end + 1] not in self.joined:
                 part = chunk[start:end]
                 if part not in known:
-                    known[part] = self.search(part)
+                    known[part] = self._part(self.search(part))
                 parts.append(known[part])
                 start = end
         if len(parts) > 1:
-            known[chunk] = self._combine(parts)
+            known[chunk] = self._part(self._combine(parts))
         return known[chunk]
 
     def segment(self, text: str) -> list[Segmentation]:
@@ -160,11 +165,6 @@ class PieceLattice:
         chunks = self.chunks.findall(text) if self.chunked else [text]
         return self._combine([known.get(c) or self._learn(c) for c in chunks])
 
-    def decode(self, ids: bytes) -> str:
-        """The text that a segmentation covers."""
-        decoded = self.decoded
-        return b"".join([decoded[i] for i in np.frombuffer(ids, "<u4").tolist()])[1:].decode(errors="replace")
-
 
 @lru_cache(maxsize=2)
 def shared_lattice(model: bytes, n: int) -> PieceLattice:
@@ -172,6 +172,23 @@ def shared_lattice(model: bytes, n: int) -> PieceLattice:
     return PieceLattice(model, n)
 
 
+class PieceDecoder:
+    """Turns piece ids back into the text that they cover."""
+
+    def __init__(self, model: bytes):
+        from sentencepiece import SentencePieceProcessor
+
+        vocabulary = SentencePieceProcessor(model_proto=model)
+        self.spelled = []
+        for i in range(vocabulary.get_piece_size()):
+            piece = vocabulary.id_to_piece(i)
+            self.spelled.append(bytes([int(piece[1:-1], 16)]) if vocabulary.is_byte(i) else piece.replace(_SPACE, " ").encode())
+
+    def decode(self, ids: bytes) -> str:
+        spelled = self.spelled
+        return b"".join([spelled[i] for i in np.frombuffer(ids, "<u4").tolist()])[1:].decode(errors="replace")
+
+
 def segment_texts(docs: DataFrame, model: bytes, n: int = 2) -> DataFrame:
     """The ``n`` best segmentations of every whole text of ``docs`` (doc_id, text).
 
@@ -193,9 +210,9 @@ def decode_pieces(segmented: DataFrame, model: bytes) -> DataFrame:
     """``segmented`` with n_pieces and the text that the ids stand for."""
 
     def work(slices: Iterator[list[list]]) -> Iterator[dict]:
-        lattice = shared_lattice(model, 2)
+        decoder = PieceDecoder(model)
         for columns in slices:
             ids = columns[3]
-            yield dict(zip(_SEGMENTED.names, columns, strict=True)) | {"n_pieces": [len(i) // 4 for i in ids], "text": [lattice.decode(i) for i in ids]}
+            yield dict(zip(_SEGMENTED.names, columns, strict=True)) | {"n_pieces": [len(i) // 4 for i in ids], "text": [decoder.decode(i) for i in ids]}
 
     return map_columns(segmented, _SEGMENTED.names, work, _DECODED)

@@ -9,7 +9,7 @@ import pytest
 
 from cardrisk.llm import url_filter
 from cardrisk.llm.licenses import NOTICES, evaluate_expression, scan_licenses
-from cardrisk.llm.pieces import PieceLattice, decode_pieces, read_piece_model, segment_texts
+from cardrisk.llm.pieces import PieceDecoder, PieceLattice, decode_pieces, read_piece_model, segment_texts
 from cardrisk.llm.quality_rules import Condition, apply_quality_rules, learn_rules, text_statistics
 from tests.llm.rows import ODD, no_documents, odd_documents
 
@@ -143,12 +143,12 @@ def all_scores(lattice, text):
 
 
 def test_best_segmentations_are_the_best_of_all():
-    lattice = PieceLattice(read_piece_model(), n=5)
+    lattice, decoder = PieceLattice(read_piece_model(), n=5), PieceDecoder(read_piece_model())
     for text in ("the cat, sat", "hello  ab", "é\n▁€ it", "x", "aaaaaaa", "a-b a-b"):
         found = lattice.segment(text)
         assert [s for s, _ in found] == all_scores(lattice, " " + text.replace("▁", "￾"))[: len(found)]
         assert len(set(found)) == len(found)
-        assert all(lattice.decode(ids) == text for _, ids in found)
+        assert all(decoder.decode(ids) == text for _, ids in found)
 
 
 def test_segmented_texts_decode_to_themselves(spark):
