@@ -16,13 +16,14 @@ def plain_decimal_text(x: str | Column) -> Column:
     100.0 gives '100', 1e7 '10000000', 20.5 '20.5', 0.0 '0', -1.0 '-1'.
     Spark's double-to-decimal cast starts from the shortest round-trip digits,
     so widening to 18 fractional digits and trimming zeros reproduces them.
-    Values of 1e20 or more keep Spark's own spelling.
+    Values of 1e38 or more keep Spark's own spelling.
     """
     c = _col(x)
     wide = F.when(F.abs(c) < F.lit(1e19), c.cast("decimal(38,18)").cast("string"))
+    whole = F.when(F.abs(c) < F.lit(1e38), c.cast("decimal(38,0)").cast("string"))
     trimmed = F.regexp_replace(F.regexp_replace(wide, r"0+$", ""), r"\.$", "")
     text = F.when(trimmed == F.lit("-0"), F.lit("0")).otherwise(trimmed)
-    return F.when(c.isNull(), F.lit(None).cast("string")).otherwise(F.coalesce(text, c.cast("string")))
+    return F.when(c.isNull(), F.lit(None).cast("string")).otherwise(F.coalesce(text, whole, c.cast("string")))
 
 
 def card_label(bucket: str | Column, prefix: str = "card_", width: int = 4) -> Column:

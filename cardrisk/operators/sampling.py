@@ -122,11 +122,19 @@ class ScalerStats:
 
 
 def fit_scaler(train: DataFrame, n_features: int, features: str = "features") -> ScalerStats:
-    """Training-row mean and population sd of every feature slot (NULLs ignored)."""
+    """Training-row mean and population sd of every feature slot (NULLs ignored).
+
+    A slot with a single value has that value as mean and sd 0 exactly; sums
+    over several partitions would leave a rounding error in both.
+    """
     aggs = []
     for i in range(n_features):
         x = F.col(features)[i]
-        aggs += [F.avg(x).alias(f"m{i}"), F.stddev_pop(x).alias(f"s{i}")]
+        constant = F.min(x) == F.max(x)
+        aggs += [
+            F.when(constant, F.min(x)).otherwise(F.avg(x)).alias(f"m{i}"),
+            F.when(constant, F.lit(0.0)).otherwise(F.stddev_pop(x)).alias(f"s{i}"),
+        ]
     row = train.agg(*aggs).first()
     return ScalerStats([row[f"m{i}"] for i in range(n_features)], [row[f"s{i}"] for i in range(n_features)])
 

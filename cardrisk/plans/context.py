@@ -2,7 +2,8 @@
 
 Many reports read the same feature table.  Within one Spark application the
 table of a data folder is built and published once, and every report reads
-the published version; a different application or folder builds its own.
+the published version; a different application or folder builds its own, and
+so does a folder whose files have changed since.
 """
 
 from __future__ import annotations
@@ -16,15 +17,27 @@ from pyspark.sql import SparkSession
 from cardrisk.config import output_root, prepare_session
 from cardrisk.plans.etl import CleanStages, build_clean_stages, publish_transactions_clean
 from cardrisk.schema import CLEAN_COLUMNS
+from cardrisk.sources.sinks import table_state
 from cardrisk.sources.tables import read_raw_transactions
 
 _LOCK = threading.RLock()
-_STAGES: dict[tuple[str, str, int], CleanStages] = {}
+_STAGES: dict[tuple, CleanStages] = {}
 _CACHE: dict[tuple, object] = {}
 
 
-def _key(spark: SparkSession, data_dir: str) -> tuple[str, str]:
-    return spark.sparkContext.applicationId, os.path.abspath(data_dir)
+#: Tables that the jobs' shared results are built from.
+INPUTS = ["card_txn_raw", "txn_to_score", "txn_csv_lines"]
+
+
+def _key(spark: SparkSession, data_dir: str) -> tuple:
+    """Application, folder and the state of the folder's files; results of an earlier state are let go."""
+    place = spark.sparkContext.applicationId, os.path.abspath(data_dir)
+    key = (*place, tuple(table_state(spark, f"{data_dir}/{name}.parquet") for name in INPUTS))
+    with _LOCK:
+        for kept in (_STAGES, _CACHE):
+            for old in [k for k in kept if k[:2] == place and k[:3] != key]:
+                del kept[old]
+    return key
 
 
 def clean_stages(spark: SparkSession, data_dir: str, n_cards: int = 2000) -> CleanStages:

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardrisk.config import materialize
+from cardrisk.functions import safe_ratio
 from cardrisk.operators import reports as R
 from cardrisk.operators.correlation import correlation_matrix_long as _correlation_long
 from cardrisk.operators.features import assign_card_bucket, rolling_card_features, row_features as _row_features
@@ -206,9 +208,6 @@ def feature_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
     return descriptions
 
 
-
-
-
 # ---------------------------------------------------------------- incremental load
 
 
@@ -233,21 +232,27 @@ def load_files_in_batches(spark: SparkSession, raw: DataFrame, target: str, ledg
     batch = F.lit(1)
     for c in sorted(set(cuts or [])):
         batch = batch + (loaded > F.lit(c)).cast("int")
-    files = raw.groupBy("source_file").agg(F.min("raw_loaded_at").alias("loaded_at"), F.min(batch).alias("batch"))
+    # A file is known by its name and content, so one that was delivered anew under its old name counts as new.
+    content = F.sum(F.xxhash64(*RAW_COLUMNS).cast("decimal(38,0)")).alias("content")
+    state = ["source_file", "loaded_at", "rows", "content"]
+    files = materialize(
+        raw.groupBy("source_file").agg(
+            F.min("raw_loaded_at").alias("loaded_at"), F.count(F.lit(1)).alias("rows"), content, F.min(batch).alias("batch")
+        )
+    )
+    loaded, outdated = files.select(*state).where("false"), False
+    if current_version(spark, ledger) is not None:
+        known = read_published(spark, ledger)
+        loaded = materialize(files.select(*state).join(known, state, "left_semi"))
+        outdated = known.count() != loaded.count()
     for b in range(1, batches + 1):
-        offered = files.where(F.col("batch") == b).select("source_file", "loaded_at")
-        if current_version(spark, ledger) is not None:
-            known = read_published(spark, ledger)
-            fresh = offered.join(known.select("source_file"), "source_file", "left_anti")
-        else:
-            known = None
-            fresh = offered
-        if fresh.count() == 0:
+        fresh = files.where(F.col("batch") == b).select(*state).join(loaded.select("source_file"), "source_file", "left_anti")
+        if fresh.isEmpty() and not outdated:
             continue
-        loaded = fresh if known is None else known.unionByName(fresh)
+        loaded, outdated = materialize(loaded.unionByName(fresh)), False
         rows = raw.join(loaded.select("source_file"), "source_file", "left_semi")
         publish_transactions_clean(transactions_clean(rows), target)
-        publish_table(loaded.coalesce(1), ledger)
+        publish_table(loaded, ledger)
     return read_published(spark, target).select(*CLEAN_COLUMNS)
 
 
@@ -256,19 +261,72 @@ def incremental_file_load(spark: SparkSession, data_dir: str, batches: int = 3)
 
     After every batch the published table equals a full build over the files
     loaded so far; after the last it equals the full build over all files.
+    Table and ledger belong to the data folder, so a later run goes on where
+    an earlier one stopped and applies only files that are new.
     """
-    import uuid
-
     raw = read_raw_transactions(spark, data_dir)
-    run = uuid.uuid4().hex[:10]
-    target = target_for(spark, data_dir, f"incremental/{run}/transactions_clean")
-    ledger = target_for(spark, data_dir, f"incremental/{run}/loaded_files")
+    target = target_for(spark, data_dir, "incremental/transactions_clean")
+    ledger = target_for(spark, data_dir, "incremental/loaded_files")
     return load_files_in_batches(spark, raw, target, ledger, batches)
 
 
 # ---------------------------------------------------------------- data-quality and fraud-pattern reports
 
 
+def card_ref_summary_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fraud summary per real card with case and outer blanks of the reference folded.
+
+    ``spellings`` counts the stored forms of the reference; ``faulty_*`` count
+    the rows and frauds that a report keyed by the stored value would miss.
+    """
+    from cardrisk.functions import normalized_card_ref
+
+    rows = _row_features(clean_stages(spark, data_dir).filled).withColumnRenamed("card_ref", "stored")
+    rows = rows.withColumn("card_ref", normalized_card_ref("stored"))
+    faulty = F.col("stored") != F.col("card_ref")
+    extra = (
+        rows.where(F.col("card_ref").isNotNull())
+        .groupBy("card_ref", "stored")
+        .agg(F.count_if(faulty).alias("rows"), F.count_if(faulty & (F.col("class") == 1)).alias("frauds"))
+        .groupBy("card_ref")
+        .agg(
+            F.count(F.lit(1)).alias("spellings"),
+            F.sum("rows").alias("faulty_transactions"),
+            F.sum("frauds").alias("faulty_frauds"),
+        )
+    )
+    return R.fraud_summary_by_card(rows, "card_ref").join(extra, "card_ref")
+
+
+def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivered file: transactions that came days after their event day, and their fraud rate.
+
+    A file is loaded the day after the day it holds.  Re-sent and relabelled
+    lines repeat an earlier one and don't count as late.
+    """
+    raw = read_raw_transactions(spark, data_dir)
+    values = [c for c in RAW_COLUMNS if c not in ("txn_id", "class", "card_ref", "source_file", "raw_loaded_at")]
+    first = raw.groupBy(*values).agg(F.min(F.struct("txn_id", "class", "source_file", "raw_loaded_at")).alias("first"))
+    timed = _row_features(first.select(*values, "first.*")).where(F.col("transaction_ts").isNotNull())
+    days = F.datediff(F.to_date("raw_loaded_at"), F.to_date("transaction_ts")) - 1
+    fraud = F.coalesce(F.col("class") == 1, F.lit(False))
+    late, punctual = F.col("days").between(1, 5), F.col("days") <= 0
+    counts = timed.withColumn("days", days).groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("timed_rows"),
+        F.count_if(late).alias("late_rows"),
+        F.count_if(F.col("days") > 5).alias("later_rows"),
+        F.count_if(late & fraud).alias("late_frauds"),
+        F.count_if(punctual).alias("punctual_rows"),
+        F.count_if(punctual & fraud).alias("punctual_frauds"),
+    )
+    files = raw.select("source_file").distinct().join(counts, "source_file", "left").fillna(0)
+    return files.select(
+        "source_file", "timed_rows", "late_rows", "later_rows", "late_frauds",
+        safe_ratio("late_frauds", "late_rows").alias("late_fraud_rate"),
+        safe_ratio("punctual_frauds", "punctual_rows").alias("punctual_fraud_rate"),
+    )
+
+
 def card_ref_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Card references stored in more than one spelling (case or surrounding spaces).
 

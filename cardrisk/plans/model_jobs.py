@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -69,7 +71,7 @@ def boosted_trees_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 def _importances(spark: SparkSession, data_dir: str, name: str, report: str) -> DataFrame:
     model = P.fixed_split_model(spark, data_dir, name)
     ranked = M.rank_importances(ML.feature_importances(model, MODEL_FEATURES))
-    export_csv(ranked, target_for(spark, data_dir, f"reports/{report}"), order_by=["importance_rank"])
+    export_csv(ranked, target_for(spark, data_dir, f"reports/fixed_split/{report}"), order_by=["importance_rank"])
     return ranked
 
 
@@ -126,7 +128,7 @@ def fraud_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _kpi_row(stats: DataFrame, best: DataFrame) -> DataFrame:
-    run_date = F.date_format(F.current_timestamp(), "yyyy-MM-dd HH:mm:ss")
+    run_date = F.lit(datetime.now().strftime("%Y-%m-%d %H:%M:%S"))  # local time, the same in the file and the result
     return stats.select("*", *[best.select(c).scalar().alias(c) for c in best.columns], run_date.alias("run_date"))
 
 
@@ -151,8 +153,8 @@ def approx_minority_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
 def dashboard_report_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the nine dashboard reports as named CSV files with headers.
 
-    Each report becomes the current version at its name; the previous run's
-    file stops being current.  Returns one row per report: name, folder, rows.
+    Each report replaces the previous run's file of its name.  Returns one row
+    per report: name, file, rows.
     """
     from cardrisk.plans import jobs as J
 

@@ -91,24 +91,10 @@ def stratified_prepared(spark: SparkSession, data_dir: str) -> Prepared:
     return cached(spark, data_dir, "stratified_prepared", build)
 
 
-# Exact neighbour search compares every pair of fraud training rows; above
-# this many rows the modelling job switches to the bounded approximate search.
-EXACT_NEIGHBOUR_LIMIT = 200_000
-
-
-def training_neighbors(prepared: Prepared, k: int = 5, exact_limit: int = EXACT_NEIGHBOUR_LIMIT) -> DataFrame:
-    """Nearest fraud neighbours among complete fraud training rows.
-
-    Exact (blocked all-pairs) while the fraud rows are few enough; beyond
-    ``exact_limit`` rows, random-projection candidates keep the work per row
-    bounded, which is what oversampling needs at scale.
-    """
+def training_neighbors(prepared: Prepared, k: int = 5) -> DataFrame:
+    """Exact nearest fraud neighbours among complete fraud training rows."""
     fraud = prepared.train.where((F.col("label") == 1) & complete("scaled"))
-    if fraud.count() <= exact_limit:
-        return materialize(minority_neighbors(fraud, k=k))
-    from cardrisk.operators.approx import approximate_neighbors
-
-    return materialize(approximate_neighbors(fraud, k=k))
+    return materialize(minority_neighbors(fraud, k=k))
 
 
 def balanced_training(prepared: Prepared, neighbors: DataFrame, k: int = 5) -> DataFrame:
@@ -165,7 +151,7 @@ def fixed_split_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
         spark,
         data_dir,
         "fixed_split_neighbors",
-        lambda: training_neighbors(fixed_split_prepared(spark, data_dir), exact_limit=2**62),
+        lambda: training_neighbors(fixed_split_prepared(spark, data_dir)),
     )
 
 

@@ -499,3 +499,59 @@ frauds AS (
 SELECT card_ref, COUNT(*) AS fraud_transactions, MAX(w) AS max_frauds_72h,
   MIN(transaction_ts) AS first_fraud_ts, MAX(transaction_ts) AS last_fraud_ts
 FROM frauds GROUP BY card_ref"""
+
+CARD_REF_SUMMARY_NORMALIZED = _with(DEDUP_CTE, MEDIANS_CTE, FILLED_CTE, FEATURES_CTE) + """,
+folded AS (SELECT *, lower(trim(card_ref)) AS ref FROM features),
+overall AS (SELECT CAST(count_if(coalesce(class = 1, false)) AS DOUBLE) / COUNT(*) AS rate FROM features),
+by_ref AS (
+  SELECT ref AS card_ref, COUNT(*) AS total_transactions,
+    CAST(SUM(class) AS BIGINT) AS fraud_transactions,
+    CAST(SUM(CAST(amount AS DECIMAL(38,6))) AS DOUBLE) / COUNT(amount) AS avg_amount,
+    MAX(amount) AS max_amount, MAX(transaction_ts) AS last_tx_ts,
+    CAST(SUM(class) AS DOUBLE) / COUNT(*) AS fraud_rate,
+    COUNT(DISTINCT card_ref) AS spellings,
+    count_if(card_ref <> ref) AS faulty_transactions,
+    count_if(card_ref <> ref AND class = 1) AS faulty_frauds
+  FROM folded WHERE ref IS NOT NULL GROUP BY ref
+)
+SELECT b.card_ref, total_transactions, fraud_transactions, avg_amount, max_amount, last_tx_ts, fraud_rate,
+  CASE WHEN b.fraud_rate > o.rate THEN 1 ELSE 0 END AS is_risky, spellings, faulty_transactions, faulty_frauds
+FROM by_ref b CROSS JOIN overall o"""
+
+LATE_ARRIVAL_REPORT = f"""
+WITH counted AS (
+  SELECT * FROM card_txn_raw
+  QUALIFY row_number() OVER (PARTITION BY time_seconds, {_V}, amount ORDER BY txn_id) = 1
+),
+timed AS (
+  SELECT source_file, coalesce(class, 0) AS class,
+    CAST(raw_loaded_at AS DATE) - 1 - (DATE '2013-01-01' + CAST(floor(time_seconds / 86400) AS INT)) AS days
+  FROM counted WHERE time_seconds IS NOT NULL
+)
+SELECT f.source_file, COUNT(t.days) AS timed_rows,
+  COUNT(*) FILTER (days BETWEEN 1 AND 5) AS late_rows,
+  COUNT(*) FILTER (days > 5) AS later_rows,
+  COUNT(*) FILTER (days BETWEEN 1 AND 5 AND class = 1) AS late_frauds,
+  avg(CASE WHEN days BETWEEN 1 AND 5 THEN CAST(class = 1 AS INT) END) AS late_fraud_rate,
+  avg(CASE WHEN days <= 0 THEN CAST(class = 1 AS INT) END) AS punctual_fraud_rate
+FROM (SELECT DISTINCT source_file FROM card_txn_raw) f LEFT JOIN timed t USING (source_file)
+GROUP BY f.source_file"""
+
+REQUEST_LATENCY_PROFILE = """
+WITH arrivals AS (
+  SELECT DISTINCT request_id, received_at, time_seconds FROM txn_to_score WHERE time_seconds IS NOT NULL
+),
+timed AS (
+  SELECT CAST(round(time_seconds * 1000000) AS BIGINT) AS event,
+    epoch_us(received_at) - epoch_us(TIMESTAMP '2013-01-01') AS received
+  FROM arrivals
+)
+SELECT DATE '2013-01-01' + CAST(event // 86400000000 AS INT) AS date,
+  CAST(event // 3600000000 % 24 AS INT) AS transaction_hour,
+  COUNT(*) AS arrivals,
+  MIN(received - event) / 1e6 AS min_delay_s,
+  quantile_disc(received - event, 0.5) / 1e6 AS p50_delay_s,
+  quantile_disc(received - event, 0.9) / 1e6 AS p90_delay_s,
+  quantile_disc(received - event, 0.99) / 1e6 AS p99_delay_s,
+  MAX(received - event) / 1e6 AS max_delay_s
+FROM timed GROUP BY 1, 2"""

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardrisk.operators import models as ML
+from cardrisk.operators.features import row_features
 from cardrisk.operators.scoring import first_arrival, request_features
 from cardrisk.plans import modelling as P
 from cardrisk.plans.context import cached, clean_stages, target_for
@@ -20,6 +21,34 @@ def request_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return first_arrival(read_requests(spark, data_dir).select(*REQUEST_COLUMNS))
 
 
+def request_latency_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per event date and hour: how many seconds after their event scoring requests arrive.
+
+    Replays of an arrival count once, resubmissions as arrivals of their own.
+    A percentile is the smallest delay that at least so many of the hour's
+    arrivals don't exceed.
+    """
+    arrivals = read_requests(spark, data_dir).select("request_id", "received_at", "time_seconds", "amount")
+    arrivals = arrivals.dropDuplicates(["request_id", "received_at"]).where(F.col("time_seconds").isNotNull())
+    timed = row_features(arrivals, keep_micros=True)
+    hour = ["date", "transaction_hour"]
+    delays = (
+        timed.select(F.col("transaction_date").alias("date"), "transaction_hour", (F.unix_micros("received_at") - F.col("_ts_micros")).alias("delay"))
+        .groupBy(*hour, "delay")
+        .count()
+    )
+    so_far = F.sum("count").over(Window.partitionBy(*hour).orderBy("delay"))
+    total = F.sum("count").over(Window.partitionBy(*hour))
+    placed = delays.withColumns({"so_far": so_far, "total": total})
+    seconds = F.col("delay") / 1e6
+    return placed.groupBy(*hour).agg(
+        F.max("total").alias("arrivals"),
+        F.min(seconds).alias("min_delay_s"),
+        *[F.min(F.when(100 * F.col("so_far") >= q * F.col("total"), seconds)).alias(f"p{q}_delay_s") for q in (50, 90, 99)],
+        F.max(seconds).alias("max_delay_s"),
+    )
+
+
 def score_request_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model features of each request; card velocity and prior spend over history plus requests."""
 

@@ -19,8 +19,8 @@ from cardrisk.schema import COMPONENTS
 N_FIELDS = 31
 # A decimal number: optional sign, digits with an optional point (or a leading
 # point), optional exponent.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 VALUE_COLUMNS = ["time_seconds", *COMPONENTS, "amount"]
 
 
@@ -38,7 +38,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     """
     distinct = lines.dropDuplicates(["file_name", "line_no"])
     data = distinct.where(F.col("line_no") > 1)
-    text = F.regexp_replace(F.col("line"), "\r$", "")
+    text = F.regexp_replace(F.col("line"), r"\r\z", "")  # one carriage return at most
     split = data.select("file_name", "line_no", F.split(text, ",", -1).alias("_f"))
     # Each step is its own projection so every field is cleaned once and the
     # checks refer to the cleaned columns, not to copies of their expressions.
@@ -48,7 +48,10 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     checks = [F.col("_n") == N_FIELDS]
     for i in range(N_FIELDS):
         pattern = INTEGER_PATTERN if i == N_FIELDS - 1 else DECIMAL_PATTERN
-        checks.append(F.col(f"_c{i}").isNull() | F.col(f"_c{i}").rlike(pattern))
+        fits = F.col(f"_c{i}").rlike(pattern)
+        if pattern == INTEGER_PATTERN:
+            fits &= F.col(f"_c{i}").try_cast("int").isNotNull()
+        checks.append(F.col(f"_c{i}").isNull() | fits)
     valid = checks[0]
     for c in checks[1:]:
         valid = valid & F.coalesce(c, F.lit(False))

@@ -13,6 +13,7 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 POINTERS = "_current"
 
@@ -109,26 +110,29 @@ def read_published(spark: SparkSession, target: str, drop: list[str] | None = No
 
 
 def export_csv(df: DataFrame, target: str, order_by: list[str] | None = None) -> str:
-    """Write a bounded report as a new version of one CSV file with a header.
+    """Write a bounded report to the file ``<target>.csv`` with a header, replacing an earlier one.
 
-    Reports are small (tens to thousands of rows); one sorted partition gives
-    one file that dashboards read.  The newest version replaces the previous
-    run's file for readers (see ``current_version``).
+    Reports are small (tens to thousands of rows), so their lines pass
+    through the driver.  Returns the file's path.
     """
-    spark = df.sparkSession
-    name = _new_version_name()
-    version = f"{target.rstrip('/')}/v_{name}"
-    out = df.orderBy(*order_by) if order_by else df
-    out.coalesce(1).write.mode("errorifexists").option("header", True).csv(version)
-    commit_version(spark, target, version, name)
-    return version
-
-
-def read_report(spark: SparkSession, target: str, schema: str | None = None) -> DataFrame:
-    """Read the current version of an exported CSV report."""
-    version = current_version(spark, target)
-    if version is None:
-        raise FileNotFoundError(f"no report at {target}")
-    reader = spark.read.option("header", True)
-    reader = reader.schema(schema) if schema else reader.option("inferSchema", False)
-    return reader.csv(version)
+    ordered = df.orderBy(*order_by) if order_by else df
+    header = df.sparkSession.range(1).select(F.to_csv(F.struct(*[F.lit(c) for c in df.columns])))
+    lines = [r[0] for frame in (header, ordered.select(F.to_csv(F.struct(*[F.col(f"`{c}`") for c in df.columns])))) for r in frame.collect()]
+    path = f"{target.rstrip('/')}.csv"
+    fs, hpath, _ = _jvm_fs(df.sparkSession, path)
+    out = fs.create(hpath, True)
+    out.write(bytearray("".join(f"{line}\n" for line in lines).encode("utf-8")))
+    out.close()
+    return path
+
+
+def table_state(spark: SparkSession, path: str) -> tuple[tuple[str, int, int], ...]:
+    """Name, size and change time of every file of a stored table; empty when there is none."""
+    fs, hpath, _ = _jvm_fs(spark, path)
+    found = []
+    if fs.exists(hpath):
+        files = fs.listFiles(hpath, True)
+        while files.hasNext():
+            file = files.next()
+            found.append((file.getPath().toString(), file.getLen(), file.getModificationTime()))
+    return tuple(sorted(found))

@@ -41,6 +41,9 @@ CASES = [
     ("average_roc_auc", ref.AVERAGE_ROC_AUC, ["models"]),
     ("card_ref_spelling_variants", ref.CARD_REF_SPELLING_VARIANTS, ["variant"]),
     ("card_fraud_bursts", ref.CARD_FRAUD_BURSTS, ["card_ref"]),
+    ("card_ref_summary_normalized", ref.CARD_REF_SUMMARY_NORMALIZED, ["card_ref"]),
+    ("late_arrival_report", ref.LATE_ARRIVAL_REPORT, ["source_file"]),
+    ("request_latency_profile", ref.REQUEST_LATENCY_PROFILE, ["date", "transaction_hour"]),
 ]
 
 MODULES = [jobs, model_jobs, scoring_jobs]
