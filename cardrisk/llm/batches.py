@@ -15,19 +15,26 @@ LOWER_ASCII = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 #: Texts handled together are cut off at about this many bytes, to bound memory.
 SLICE_BYTES = 4_000_000
 
+#: Rows that Spark hands to Python at once; texts are long, and each batch is held on both sides.
+BATCH_ROWS = 1000
+
 
 def map_columns(df: DataFrame, columns: list[str], work: Callable[[Iterator[list[list]]], Iterator[dict]], out: pa.Schema) -> DataFrame:
     """Apply ``work`` to the named columns of each partition.
 
     ``work`` gets an iterator of slices, each a list with one Python list per
     column (strings as UTF-8 bytes), and yields dicts of output columns.
-    Partitions are independent, so a lost executor costs only its own.
+    Partitions are independent, so a lost executor costs only its own.  The
+    session's Arrow batches are limited to ``BATCH_ROWS`` rows from then on.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for made in work(_slices(batches)):
             yield pa.RecordBatch.from_pydict(made, schema=out)
 
+    settings = df.sparkSession.conf
+    if not 0 < int(settings.get("spark.sql.execution.arrow.maxRecordsPerBatch")) <= BATCH_ROWS:
+        settings.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
     return df.select(*columns).mapInArrow(run, from_arrow_schema(out))
 
 

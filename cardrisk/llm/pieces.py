@@ -54,7 +54,7 @@ class PieceLattice:
     occurs in a text itself, which keeps decoding exact.
     """
 
-    def __init__(self, model: bytes, n: int = 2, remembered: int = 200_000):
+    def __init__(self, model: bytes, n: int = 2, remembered: int = 350_000):
         from sentencepiece import SentencePieceProcessor
 
         vocabulary = SentencePieceProcessor(model_proto=model)
