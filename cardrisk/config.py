@@ -85,7 +85,3 @@ def materialize(df: DataFrame, eager: bool = True) -> DataFrame:
     if eager:
         out.count()
     return out
-
-
-def unique_name(prefix: str) -> str:
-    return f"{prefix}_{uuid.uuid4().hex[:12]}"
