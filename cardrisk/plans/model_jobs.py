@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cardrisk.operators import metrics as M
 from cardrisk.operators import models as ML
-
+from cardrisk.operators import thresholds
 from cardrisk.operators.sampling import complete, stratified_split
 from cardrisk.plans import modelling as P
 from cardrisk.plans.context import clean_stages, target_for
@@ -117,6 +117,16 @@ def average_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.average_roc_auc(roc_auc_by_model(spark, data_dir))
 
 
+def precision_recall_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision, recall and alert volume of the rule scorers at every threshold."""
+    return thresholds.precision_recall_curve(_rule_scores(spark, data_dir))
+
+
+def probability_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fraud rate observed behind each score of the rule scorers."""
+    return thresholds.calibrate(_rule_scores(spark, data_dir))
+
+
 def fraud_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split, scale, balance, fit three classifiers; held-out metrics of each (also exported)."""
     summary = P.performance_summary(P.modelling_run(spark, data_dir))
@@ -205,6 +215,8 @@ __all__ = [
     "logistic_regression_fit",
     "minority_neighbors",
     "model_feature_matrix",
+    "precision_recall_curve",
+    "probability_calibration",
     "random_forest_fit",
     "rf_feature_importances",
     "roc_auc_by_model",
@@ -212,5 +224,4 @@ __all__ = [
     "standard_scale_features",
     "stratified_holdout_split",
     "top_features_per_model",
-
 ]

@@ -555,3 +555,54 @@ SELECT DATE '2013-01-01' + CAST(event // 86400000000 AS INT) AS date,
   quantile_disc(received - event, 0.99) / 1e6 AS p99_delay_s,
   MAX(received - event) / 1e6 AS max_delay_s
 FROM timed GROUP BY 1, 2"""
+
+PRECISION_RECALL_CURVE = _with(*_CLEAN_CHAIN) + _RULE_SCORES + """,
+flags AS (
+  SELECT t.name, t.p AS threshold, CAST(sum(s.pos + s.neg) AS BIGINT) AS flagged_rows, CAST(sum(s.pos) AS BIGINT) AS caught_frauds
+  FROM per_value t JOIN per_value s ON s.name = t.name AND s.p >= t.p GROUP BY ALL
+),
+curve AS (
+  SELECT f.*, caught_frauds / flagged_rows AS precision, coalesce(caught_frauds / nullif(a.positives, 0), 0) AS recall,
+    2 * caught_frauds / (flagged_rows + a.positives) AS f1
+  FROM flags f JOIN (SELECT name, sum(pos) AS positives FROM per_value WHERE p IS NOT NULL GROUP BY name) a USING (name)
+)
+SELECT *, row_number() OVER (PARTITION BY name ORDER BY f1 DESC, threshold DESC) = 1 AS is_best FROM curve"""
+
+# The isotonic fit at a score is the largest, over all starts up to it, of the
+# smallest mean from that start to any end at or after it.
+PROBABILITY_CALIBRATION = _with(*_CLEAN_CHAIN) + _RULE_SCORES + """,
+runs AS (
+  SELECT *, sum(pos + neg) OVER w AS n, sum(pos) OVER w AS k FROM per_value WHERE p IS NOT NULL
+  WINDOW w AS (PARTITION BY name ORDER BY p)
+),
+means AS (
+  SELECT a.name, a.p AS first_p, b.p AS last_p, (b.k - a.k + a.pos) / (b.n - a.n + a.pos + a.neg) AS mean
+  FROM runs a JOIN runs b ON b.name = a.name AND b.p >= a.p
+),
+smallest AS (
+  SELECT name, first_p, last_p AS p, min(mean) OVER (PARTITION BY name, first_p ORDER BY last_p DESC) AS m FROM means
+)
+SELECT name, p, any_value(r.pos + r.neg) AS test_rows, any_value(r.pos) AS fraud_rows, max(m) AS calibrated_probability
+FROM smallest JOIN runs r USING (name, p) GROUP BY name, p"""
+
+REQUEST_FEATURE_DRIFT = f"""
+WITH history AS ({DEDUP_RAW_TRANSACTIONS}), requests AS ({REQUEST_DEDUP}),
+long AS (
+  SELECT 'h' AS side, feature, value FROM (SELECT {_V}, amount FROM history) UNPIVOT INCLUDE NULLS (value FOR feature IN ({_V}, amount))
+  UNION ALL
+  SELECT 'r', feature, value FROM (SELECT {_V}, amount FROM requests) UNPIVOT INCLUDE NULLS (value FOR feature IN ({_V}, amount))
+),
+totals AS (
+  SELECT feature, count(*) FILTER (side = 'h') AS h_rows, count(*) FILTER (side = 'r') AS r_rows,
+    count(value) FILTER (side = 'h') AS h, count(value) FILTER (side = 'r') AS r,
+    avg(value) FILTER (side = 'h') AS history_mean, avg(value) FILTER (side = 'r') AS request_mean
+  FROM long GROUP BY feature
+),
+cumulative AS (
+  SELECT feature, count(*) FILTER (side = 'h') OVER w AS h_below, count(*) FILTER (side = 'r') OVER w AS r_below
+  FROM long WHERE value IS NOT NULL WINDOW w AS (PARTITION BY feature ORDER BY value)
+)
+SELECT feature, any_value(1 - h / h_rows) AS history_null_share, any_value(1 - r / r_rows) AS request_null_share,
+  any_value(history_mean) AS history_mean, any_value(request_mean) AS request_mean,
+  max(abs(h_below / h - r_below / r)) AS ks_distance
+FROM totals LEFT JOIN cumulative USING (feature) GROUP BY feature"""

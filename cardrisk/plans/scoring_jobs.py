@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardrisk.operators import models as ML
+from cardrisk.operators.drift import feature_drift
 from cardrisk.operators.features import row_features
 from cardrisk.operators.scoring import first_arrival, request_features
 from cardrisk.plans import modelling as P
@@ -49,6 +50,11 @@ def request_latency_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def request_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per component and amount: how requests differ from the labelled history, as stored."""
+    return feature_drift(clean_stages(spark, data_dir).deduplicated, request_dedup(spark, data_dir), IMPUTED)
+
+
 def score_request_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model features of each request; card velocity and prior spend over history plus requests."""
 

@@ -38,6 +38,9 @@ CASES = [
     ("classification_metrics", ref.CLASSIFICATION_METRICS, ["name"]),
     ("roc_auc_by_model", ref.ROC_AUC_BY_MODEL, ["name"]),
     ("best_model", ref.BEST_MODEL, ["name"]),
+    ("precision_recall_curve", ref.PRECISION_RECALL_CURVE, ["name", "threshold"]),
+    ("probability_calibration", ref.PROBABILITY_CALIBRATION, ["name", "p"]),
+    ("request_feature_drift", ref.REQUEST_FEATURE_DRIFT, ["feature"]),
     ("average_roc_auc", ref.AVERAGE_ROC_AUC, ["models"]),
     ("card_ref_spelling_variants", ref.CARD_REF_SPELLING_VARIANTS, ["variant"]),
     ("card_fraud_bursts", ref.CARD_FRAUD_BURSTS, ["card_ref"]),
