@@ -11,9 +11,9 @@ The three compared models and their settings:
   learning rate 0.3, seed 42.  MLlib's booster is first order and has no leaf
   penalty, so it approximates rather than reproduces a second-order booster.
 
-Training data is hash-partitioned on its content to a width set by the
-cluster's cores and the data size, and sorted, so the seeded samplers see the
-same partitions whatever the upstream layout.
+Training data is hash-partitioned on its content to a width that follows from
+the data alone, and sorted, so the seeded samplers see the same partitions on
+every cluster and whatever the upstream layout.
 """
 
 from __future__ import annotations
@@ -26,9 +26,13 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardrisk.config import materialize, shuffle_partitions
+from cardrisk.config import materialize
 from cardrisk.operators.sampling import complete
 
+ROWS_PER_TRAINING_TASK = 100_000
+LEAST_TRAINING_TASKS = 8
+
+
 def to_training_frame(df: DataFrame, vec: str = "scaled", label: str = "label") -> DataFrame:
     """Rows with a complete feature array as (features vector, label), in a fixed layout.
 
@@ -36,28 +40,12 @@ def to_training_frame(df: DataFrame, vec: str = "scaled", label: str = "label")
     each partition, so seeded training sees the same partitions however the
     input was laid out.
     """
-    key = F.xxhash64(F.col(label), F.col(vec).cast("string"))
+    key = F.xxhash64(label, vec)
     rows = df.where(complete(vec)).select(
         array_to_vector(F.col(vec)).alias("features"), F.col(label).cast("double").alias("label"), key.alias("_k")
     )
-    return materialize(rows.repartition(training_width(rows), "_k").sortWithinPartitions("_k", "label").drop("_k"))
-
-
-ROWS_PER_TRAINING_TASK = 1_000_000
-
-
-def training_width(rows: DataFrame) -> int:
-    """Partitions for training data: every core busy, about a million rows per
-    task on big data, never more than the session's shuffle width.
-
-    Tree learners run one job per tree level, so hundreds of near-empty
-    partitions cost more than they help, while one partition leaves the
-    other cores idle.
-    """
-    spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    by_size = math.ceil(rows.count() / ROWS_PER_TRAINING_TASK)
-    return max(1, min(shuffle_partitions(spark), max(cores, by_size)))
+    width = max(LEAST_TRAINING_TASKS, math.ceil(rows.count() / ROWS_PER_TRAINING_TASK))
+    return materialize(rows.repartition(width, "_k").sortWithinPartitions("_k", "label").drop("_k"))
 
 
 def logistic_regression(n_rows: int, max_iter: int = 1000, c: float = 1.0) -> LogisticRegression:
@@ -90,12 +78,19 @@ def boosted_trees(rounds: int = 200, depth: int = 6, step: float = 0.3, seed: in
 
 
 def score(model, df: DataFrame, vec: str = "scaled", keep: Sequence[str] = ("id", "label")) -> DataFrame:
-    """Fraud probability and predicted label (probability above 0.5) of every row
-    with a complete feature array."""
+    """Fraud probability and predicted label of every row with a complete feature array.
+
+    A label is 1 when the probability is above 0.5.  Of a classifier without
+    probabilities its own labels are taken, and the probability is NULL.
+    """
     rows = df.where(complete(vec)).select(*keep, array_to_vector(F.col(vec)).alias("features"))
     out = model.transform(rows)
-    p = vector_to_array(F.col("probability"))[1]
-    return out.select(*keep, p.alias("fraud_probability"), (p > 0.5).cast("int").alias("predicted_label"))
+    if "probability" in out.columns:
+        p = vector_to_array(F.col("probability"))[1]
+        predicted = p > 0.5
+    else:
+        p, predicted = F.lit(None).cast("double"), F.col("prediction")
+    return out.select(*keep, p.alias("fraud_probability"), predicted.cast("int").alias("predicted_label"))
 
 
 def feature_importances(model, names: Sequence[str]) -> DataFrame:
@@ -109,6 +104,21 @@ def feature_importances(model, names: Sequence[str]) -> DataFrame:
     return spark.createDataFrame(list(zip(names, [float(v) for v in values])), "feature string, importance double")
 
 
+def split_gains(model, names: Sequence[str], folder: str) -> DataFrame:
+    """(feature, importance) of a boosted model: mean loss reduction per split on the feature, normalised.
+
+    The model is saved to the new path ``folder``; its stored nodes hold each split's gain.
+    """
+    spark = SparkSession.getActiveSession()
+    model.write().save(folder)
+    node = spark.read.parquet(f"{folder}/data").select("nodeData.*").where("leftChild >= 0")
+    gains = node.groupBy(F.col("split.featureIndex").alias("i")).agg(F.avg(F.col("gain") * F.col("rawCount")).alias("gain"))
+    total = gains.agg(F.sum("gain")).first()[0]
+    features = spark.createDataFrame(list(enumerate(names)), "i int, feature string")
+    share = F.try_divide(F.col("gain"), F.lit(total).cast("double"))
+    return features.join(F.broadcast(gains), "i", "left").select("feature", F.coalesce(share, F.lit(0.0)).alias("importance"))
+
+
 def logistic_coefficients(model, names: Sequence[str]) -> DataFrame:
     spark = SparkSession.getActiveSession()
     rows = list(zip(names, [float(v) for v in model.coefficients.toArray()]))

@@ -26,7 +26,7 @@ _CACHE: dict[tuple, object] = {}
 
 
 #: Tables that the jobs' shared results are built from.
-INPUTS = ["card_txn_raw", "txn_to_score", "txn_csv_lines"]
+INPUTS = ["card_txn_raw", "txn_to_score", "txn_csv_lines", "txn_outcomes"]
 
 
 def _key(spark: SparkSession, data_dir: str) -> tuple:

@@ -16,8 +16,11 @@ fitting and scoring and listed by ``model_input_violations``.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
+from pyspark.ml import Estimator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -109,21 +112,21 @@ class TrainedModels:
     prepared: Prepared
 
 
-def fit_and_score(prepared: Prepared, balanced: DataFrame, names=tuple(MODEL_NAMES)) -> TrainedModels:
-    """Fit each model on the same balanced rows and score the untouched test rows."""
+def standard_classifiers(n_rows: int) -> dict[str, Estimator]:
+    """The three compared classifiers, for ``n_rows`` training rows."""
+    return dict(zip(MODEL_NAMES, [ML.logistic_regression(n_rows), ML.random_forest(), ML.boosted_trees()], strict=True))
+
+
+def fit_and_score(prepared: Prepared, balanced: DataFrame, classifiers: Callable[[int], dict[str, Estimator]] = standard_classifiers) -> TrainedModels:
+    """Fit each classifier on the same balanced rows and score the untouched test rows.
+
+    ``classifiers`` gets the number of training rows and names the estimators;
+    any ``pyspark.ml`` classifier will do, with or without probabilities.
+    """
     train = ML.to_training_frame(balanced)
-    n = train.count()
-    factories = {
-        "LogisticRegression": lambda: ML.logistic_regression(n),
-        "RandomForest": ML.random_forest,
-        "GradientBoostedTrees": ML.boosted_trees,
-    }
-    models = {name: factories[name]().fit(train) for name in names}
-    scores = [ML.score(models[name], prepared.test).withColumn("name", F.lit(name)) for name in names]
-    union = scores[0]
-    for s in scores[1:]:
-        union = union.unionByName(s)
-    return TrainedModels(models, materialize(union), prepared)
+    models = {name: estimator.fit(train) for name, estimator in classifiers(train.count()).items()}
+    scores = [ML.score(model, prepared.test).withColumn("name", F.lit(name)) for name, model in models.items()]
+    return TrainedModels(models, materialize(reduce(DataFrame.unionByName, scores)), prepared)
 
 
 def modelling_run(spark: SparkSession, data_dir: str) -> TrainedModels:
@@ -166,12 +169,23 @@ def fixed_split_model(spark: SparkSession, data_dir: str, name: str):
     return cached(spark, data_dir, f"fixed_split_model_{name}", build)
 
 
-def performance_summary(trained: TrainedModels) -> DataFrame:
-    """Per model: accuracy, precision, recall and F1 of the fraud class, and ROC-AUC."""
-    scored = trained.test_scores
+SCORES = ["accuracy", "precision", "recall", "f1", "roc_auc"]
+
+
+def evaluation(scored: DataFrame) -> DataFrame:
+    """Per model: test rows and frauds, accuracy, precision, recall and F1 of the fraud class, and ROC-AUC.
+
+    The ROC-AUC is NULL without probabilities or with one class only.
+    """
     cm = M.classification_metrics(scored, label="label", predicted="predicted_label")
     auc = M.roc_auc(scored, label="label", score="fraud_probability")
-    return cm.join(auc, "name").select("name", "accuracy", "precision", "recall", "f1", "roc_auc")
+    rows = cm.withColumns({"test_rows": F.expr("tp + fp + fn + tn"), "test_frauds": F.expr("tp + fn")})
+    return rows.join(auc, "name", "left").select("name", "test_rows", "test_frauds", *SCORES)
+
+
+def performance_summary(trained: TrainedModels) -> DataFrame:
+    """Per model: accuracy, precision, recall and F1 of the fraud class, and ROC-AUC."""
+    return evaluation(trained.test_scores).select("name", *SCORES)
 
 
 def best_of(summary: DataFrame) -> DataFrame:

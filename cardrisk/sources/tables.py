@@ -27,6 +27,11 @@ def read_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "txn_to_score")
 
 
+def read_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What scored requests turned out to be, as reported, corrections included."""
+    return read_table(spark, data_dir, "txn_outcomes")
+
+
 def read_landed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """CSV export files of the landing area, one row per line."""
     return read_table(spark, data_dir, "txn_csv_lines")
