@@ -9,6 +9,7 @@ expression; neither learning nor applying them needs Python on the executors.
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
 from functools import reduce
 
@@ -90,10 +91,24 @@ def _holds(rule: Rule) -> Column:
     return reduce(Column.__and__, (c.column() for c in rule), F.lit(True))
 
 
-def _best_condition(rows: DataFrame, cuts: dict[str, list[float]]) -> tuple[Condition | None, int, int]:
+def _thresholds(rows: DataFrame) -> dict[str, list[float]]:
+    """Thresholds by measure: midpoints between quantiles of the bad rows and of the good ones.
+
+    Each kind has its own quantiles, so rare bad rows get thresholds as close
+    as frequent ones do.
+    """
+    shares = [i / 64 for i in range(65)]
+    kinds = [F.percentile_approx(F.expr(f"if(bad = {k}, {e}, null)"), shares, 10_000).alias(f"{m}_{k}") for m, e in MEASURES.items() for k in (0, 1)]
+    found = rows.agg(*kinds).first()
+    steps = {m: sorted({*(found[f"{m}_0"] or ()), *(found[f"{m}_1"] or ())}) for m in MEASURES}
+    return {m: [(a + b) / 2 for a, b in zip(s, s[1:], strict=False)] for m, s in steps.items() if len(s) > 1}
+
+
+def _best_condition(rows: DataFrame, cuts: dict[str, list[float]], barred: Collection[tuple[str, bool]] = ()) -> tuple[Condition | None, int, int]:
     """The threshold that best separates bad rows from good ones, and how many of both it covers.
 
-    All thresholds of all measures are judged from one small table of counts.
+    All thresholds of all measures are judged from one small table of counts,
+    save those on a ``barred`` side (measure, above).
     """
     bins = [F.expr(f"struct('{m}' as measure, size(filter(array({', '.join(f'{x!r}D' for x in c)}), t -> t < {MEASURES[m]})) as bin)") for m, c in cuts.items()]
     counted = rows.select("bad", F.explode(F.array(*bins)).alias("b")).groupBy("b.measure", "b.bin").agg(F.sum("bad").alias("bad"), F.sum(1 - F.col("bad")).alias("good")).collect()
@@ -109,7 +124,7 @@ def _best_condition(rows: DataFrame, cuts: dict[str, list[float]]) -> tuple[Cond
             for above, p, n in ((False, bad, good), (True, all_bad - bad, all_good - good)):
                 # Weighted accuracy: the share of bad rows covered, less that of good ones, which weighs twice.
                 gain = p / max(1, all_bad) - 2 * n / max(1, all_good)
-                if gain > value:
+                if gain > value and (measure, above) not in barred:
                     best, value = (Condition(measure, above, cut), p, n), gain
     return best
 
@@ -124,18 +139,17 @@ def learn_rules(statistics: DataFrame, labels: DataFrame, most_rules: int = 6, m
     """
     marked = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg((1 - F.max("quality")).cast("long").alias("bad"))
     rows = materialize(statistics.join(marked, "doc_id").withColumn("grows", F.pmod(F.xxhash64("doc_id"), F.lit(3)) > 0))
-    shares = [i / 64 for i in range(1, 64)]
-    quantiles = rows.agg(*(F.percentile_approx(F.expr(e), shares, 10_000).alias(m) for m, e in MEASURES.items())).first()
-    steps = {m: sorted(set(quantiles[m])) for m in MEASURES if quantiles[m]}
-    cuts = {m: [(a + b) / 2 for a, b in zip(s, s[1:], strict=False)] for m, s in steps.items() if len(s) > 1}
+    cuts = _thresholds(rows)
     rules: list[Rule] = []
+    barred: set[tuple[str, bool]] = set()
     while cuts and len(rules) < most_rules:
         left = reduce(lambda d, r: d.where(~_holds(r)), rules, rows)
-        rule: Rule = ()
+        rule, start = (), None
         while len(rule) < most_conditions:
-            condition, _, good = _best_condition(left.where("grows").where(_holds(rule)), cuts)
+            condition, _, good = _best_condition(left.where("grows").where(_holds(rule)), cuts, () if rule else barred)
             if condition is None or condition in rule:
                 break
+            start = start or condition
             # A later threshold on the same side of a measure is the stricter one.
             rule = (*(c for c in rule if (c.measure, c.above) != (condition.measure, condition.above)), condition)
             if not good:
@@ -148,8 +162,11 @@ def learn_rules(statistics: DataFrame, labels: DataFrame, most_rules: int = 6, m
         counts = [x or 0 for x in left.where("not grows").agg(*(c.alias(f"c{i}") for i, c in enumerate(sums))).first()]
         judged = [((p - n) / (p + n), p, h) for h, p, n in zip(heads, counts[::2], counts[1::2], strict=True) if p and p / (p + n) >= least_purity]
         if not judged:
-            break
+            # The next attempt starts from another side; stricter thresholds on this one were open to the rule as it grew.
+            barred.add((start.measure, start.above))
+            continue
         rules.append(max(judged, key=lambda x: (x[0], x[1], -len(x[2])))[2])
+        barred.clear()
     return rules
 
 

@@ -94,6 +94,28 @@ def test_rules_are_learned_from_labels(spark):
     assert "***" in rows[0][1] and judged[0].reason
 
 
+def made_up_statistics(spark, kinds):
+    """Statistics and labels of texts given as (how many, words, symbols, quality), 5 letters a word."""
+    rows = [(w, s, q) for n, w, s, q in kinds for _ in range(n)]
+    columns = "doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
+    statistics = spark.createDataFrame([(i, w, 5 * w, s, 0, 0) for i, (w, s, _) in enumerate(rows)], columns)
+    return statistics, spark.createDataFrame([(i, q) for i, (_, _, q) in enumerate(rows)], "doc_id long, quality int")
+
+
+def test_rare_bad_texts_have_their_own_thresholds(spark):
+    statistics, labels = made_up_statistics(spark, [(3000, 100, 0, 1), (20, 100, 60, 0)])
+    judged = apply_quality_rules(statistics, learn_rules(statistics, labels)).join(labels, "doc_id")
+    assert judged.where("kept != (quality = 1)").count() == 0
+
+
+def test_learning_goes_on_after_a_rule_that_fails(spark):
+    # Long texts are mostly bad, but nothing tells the good ones among them apart.
+    statistics, labels = made_up_statistics(spark, [(900, 100, 0, 1), (40, 200, 0, 1), (80, 200, 0, 0), (40, 100, 60, 0)])
+    rules = learn_rules(statistics, labels)
+    assert [c.measure for r in rules for c in r] == ["symbols_per_word"]
+    assert apply_quality_rules(statistics, rules).where("reason is not null").count() == 40
+
+
 def test_rules_without_labels_or_texts(spark):
     statistics = text_statistics(odd_documents(spark))
     assert learn_rules(statistics, spark.createDataFrame([], "doc_id long, quality int")) == []
