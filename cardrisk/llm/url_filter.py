@@ -18,8 +18,39 @@ from cardrisk.llm.batches import LOWER_ASCII, map_columns
 
 #: Rules for sites: ``host/path`` covers the host, its subdomains and all paths that start so.
 SITE_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
+#: Words that mark a host as unwanted, by category.  In paths they stay free, as articles are about them too.
+UNWANTED_HOSTS = {
+    "betting": """
+        baccarat bet bets betting blackjack bookie bookies bookmaker bookmakers casinos freebet freebets gamble gambling jackpot jackpots
+        lotto onlinecasino onlinecasinos poker roulette slots slotmachine slotmachines sportsbet sportsbets sportsbetting sportsbook
+        sportsbooks wager wagers wagering gluecksspiel spielautomaten sportwetten wetten apuestas paris-sportifs tragaperras
+    """,
+    "advertising and tracking": """
+        adclick adclicks adnetwork ads adserver adservers adservice adserving adsystem adtech adtrack adtracker adtracking advert advertising
+        adverts affiliate affiliates banner banners clickbait clicktrack clicktracker clicktracking doubleclick popunder popunders popup popups
+        retargeting telemetry tracker trackers tracking tracking-pixel web-beacon werbung publicidad publicite
+    """,
+    "spam": """
+        cialis diet-pills fake-watches free-followers free-money get-rich get-rich-quick link-farm linkfarm make-money-fast malware miracle-cure
+        payday-loan payday-loans phishing replica-watches scam spam spammer spammers spamming viagra weight-loss-pills cracked keygen keygens
+    """,
+    "adult": """
+        adult adults-only camgirl camgirls camsex escort escorts erotic erotica erotik fetish hentai hookup hookups milf nsfw nude nudes porn
+        porno pornos pornography sexcam sexcams sexchat sextube sexvideo sexvideos sexshop stripper strippers striptease xrated x-rated
+    """,
+}
+#: Hosts with such a word that serve another purpose.
+WANTED_HOSTS = """
+    adult-education adult-learning adult-literacy anti-malware anti-phishing anti-scam anti-spam malware-analysis no-spam
+    parcel-tracking problem-gambling report-phishing responsible-gambling scam-alert stop-gambling stop-scam stop-spam
+"""
 #: Patterns for URLs without a site rule: ``^`` stands for an end or a character other than 0-9 and a-z, ``*`` for anything.
-PATTERNS = {"^casino^": "block", "^casino-win^": "block", "^cheap-pills^": "block", "^xxx^": "block", "^warez^": "block"}
+#: One that starts with ``//`` covers only hosts, at the start of any word.
+PATTERNS = {
+    **dict.fromkeys(("^casino^", "^casino-win^", "^cheap-pills^", "^xxx^", "^warez^"), "block"),
+    **{f"//{w}^": "block" for words in UNWANTED_HOSTS.values() for w in words.split()},
+    **{f"//{w}^": "allow" for w in WANTED_HOSTS.split()},
+}
 
 _TOKEN = re.compile(r"[0-9a-z]+")
 _JUDGED = pa.schema([("page_id", pa.int64()), ("host", pa.string()), ("path", pa.string()), ("rule", pa.string()), ("verdict", pa.string())])
@@ -27,7 +58,9 @@ _JUDGED = pa.schema([("page_id", pa.int64()), ("host", pa.string()), ("path", pa
 
 def rule_expression(rule: str) -> str:
     """Regular expression of a rule, to be searched in host and path joined."""
-    body = "".join({"^": r"(?:[^0-9a-z]|^|$)", "*": ".*"}.get(c, re.escape(c)) for c in rule)
+    body = "".join({"^": r"(?:[^0-9a-z]|^|$)", "*": ".*"}.get(c, re.escape(c)) for c in rule.removeprefix("//"))
+    if rule.startswith("//"):
+        return rf"^(?:[^/]*[^0-9a-z/])?{body}"
     return body if rule[:1] in ("^", "*") else rf"^(?:[^/]*\.)?{body}"
 
 

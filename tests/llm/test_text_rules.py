@@ -145,11 +145,29 @@ def test_urls_are_judged_as_if_all_rules_were_tried(spark):
     assert url_filter.judge_urls(pages.where("false")).count() == 0
 
 
+def test_unwanted_hosts_are_blocked_by_category(spark):
+    # Made-up addresses for the test.
+    verdicts = {
+        "https://www.best-betting.example.com/a": "block",
+        "https://poker.example.com": "block",
+        "http://x.adserver.example.com:80/b": "block",
+        "http://viagra-shop.example.com/?a": "block",
+        "http://free.porn/": "block",
+        "http://anti-spam.example.com/": "allow",
+        "http://alphabet.example.com/tracking/poker": "allow",
+        "http://example.com/spam": "allow",
+        "http://example.com?spam": "allow",
+    }
+    pages = spark.createDataFrame(list(enumerate(verdicts)), "page_id long, url string")
+    assert {r.page_id: r.verdict for r in url_filter.judge_urls(pages).collect()} == dict(enumerate(verdicts.values()))
+
+
 def test_rules_are_filed_under_tokens_that_fitting_urls_hold():
     assert url_filter.rule_tokens("example.net/en/") == {"example", "net", "en"}
     assert url_filter.rule_tokens("example.net/en") == {"example", "net"}
     assert url_filter.rule_tokens("*ads*") == set()
     assert url_filter.rule_tokens("^ads^") == {"ads"}
+    assert url_filter.rule_tokens("//free-ads^") == {"free", "ads"}
 
 
 def all_scores(lattice, text):
