@@ -158,7 +158,7 @@ def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_minority_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate five nearest fraud training neighbours (random-projection blocks)."""
+    """Approximate five nearest fraud training neighbours (blocks of rows, then neighbours of neighbours)."""
     from cardrisk.operators.approx import approximate_neighbors
 
     prepared = P.fixed_split_prepared(spark, data_dir)

@@ -75,6 +75,21 @@ def test_approximate_neighbors_recall(spark):
         assert r.distance == pytest.approx(float(np.linalg.norm(pts[r.id] - pts[r.neighbor_id])))
 
 
+@pytest.mark.parametrize("n", [5_000, 50_000])
+def test_approximate_neighbors_recall_holds_as_rows_grow(spark, n):
+    pts = np.random.default_rng(5).normal(size=(n, 28))
+    df = spark.createDataFrame(list(enumerate(pts.tolist())), "id long, scaled array<double>")
+    found: dict[int, set[int]] = {}
+    for r in approximate_neighbors(df, k=5).where("id % 50 = 0").collect():
+        found.setdefault(r.id, set()).add(r.neighbor_id)
+    hits = 0
+    for i in range(0, n, 50):
+        apart = np.square(pts - pts[i]).sum(1)
+        apart[i] = np.inf
+        hits += len(found[i] & set(np.argpartition(apart, 5)[:5].tolist()))
+    assert hits / (5 * len(range(0, n, 50))) >= 0.9
+
+
 def test_approximate_medians_within_rank_tolerance(spark, sf001):
     from cardrisk.plans import scoring_jobs
     from cardrisk.plans.context import clean_stages
