@@ -33,12 +33,15 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of near copies, that with the smallest id.
 
-    Of rows that share an id one stays.  Rows without an id can't be chosen by
-    it, and all stay.
+    Ids may repeat or be missing, so a document goes by the hash of its id and
+    text; one without an id stays only if none in its group has one.
     """
     new_folder(spark, "near-duplicates")
-    first = near_duplicate_groups(docs, shingle_words=4, most_bits=4).where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns).unionByName(docs.where("doc_id is null"))
+    keyed = docs.withColumn("_key", F.xxhash64("doc_id", "text"))
+    groups = near_duplicate_groups(keyed.select(F.col("_key").alias("doc_id"), "text"), shingle_words=4, most_bits=4)
+    members = groups.select(F.col("doc_id").alias("_key"), "component_id").distinct().join(keyed.select("_key", "doc_id").distinct(), "_key")
+    first = members.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_key"))["_key"].alias("_key"))
+    return keyed.join(first.select("_key"), "_key", "left_semi").dropDuplicates(["_key"]).select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -146,10 +146,19 @@ def test_stages_take_odd_documents(spark, sf0001, make):
         assert stage(spark, docs, sf0001).columns == docs.columns
     kept = [r.doc_id for r in corpus_pipeline.keep_one_of_each_group(spark, docs, sf0001).collect()]
     if make is odd_documents:
-        assert sorted(kept, key=lambda i: i or 0) == [None, 1, 4, 5, 7, 8, 9]
+        assert sorted(kept, key=lambda i: i or 0) == [None, 1, 4, 5, 7, 7, 8, 9]
     corpus_pipeline.pack_sequences(spark, docs, sf0001).collect()
 
 
+def test_each_group_of_copies_keeps_one_row(spark):
+    # Made-up texts: copies without an id, copies with and without one, and two texts that share an id.
+    one, two, three = (" ".join(f"{w}{i}" for i in range(40)) for w in "abc")
+    rows = [(None, one), (None, one), (None, two), (6, two), (5, two), (5, three), (5, three)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()
+    assert sorted(map(tuple, kept), key=lambda r: r[1]) == [(None, one), (5, two), (5, three)]
+
+
 def test_pipeline_keeps_clean_documents(spark, sf001):
     packed = corpus_pipeline.run(spark, sf001)
     labels = spark.read.parquet(f"{sf001}/labels.parquet")
