@@ -18,7 +18,7 @@ from cardrisk.llm.pieces import decode_pieces, read_piece_model, segment_texts
 from cardrisk.llm.quality_model import score_quality, train_quality_model
 from cardrisk.llm.quality_rules import apply_quality_rules, learn_rules, text_statistics
 from cardrisk.llm.simhash import near_duplicate_groups
-from cardrisk.llm.storage import new_folder
+from cardrisk.llm.storage import new_folder, use_checkpoint_folder
 from cardrisk.llm.token_files import read_token_files, write_token_files
 from cardrisk.llm.tokenizer import read_tokenizer
 from cardrisk.llm.url_filter import judge_urls
@@ -67,13 +67,13 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """SimHash fingerprint of every document and the group of near copies it belongs to."""
-    new_folder(spark, "near-duplicates")
+    use_checkpoint_folder(spark)
     return near_duplicate_groups(_table(spark, data_dir, "documents"), shingle_words=4, most_bits=4)
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text statistics of every document and the verdict of fixed and learned quality rules."""
-    new_folder(spark, "quality-rules")
+    use_checkpoint_folder(spark)
     statistics = materialize(text_statistics(_table(spark, data_dir, "documents")))
     return apply_quality_rules(statistics, learn_rules(statistics, _table(spark, data_dir, "labels")))
 

@@ -10,8 +10,8 @@ from pyspark.sql import SparkSession
 from cardrisk.config import checkpoint_dir
 
 
-def new_folder(spark: SparkSession, purpose: str) -> str:
-    """A fresh path in the cluster's shared checkpoint folder.
+def use_checkpoint_folder(spark: SparkSession) -> str:
+    """The cluster's shared checkpoint folder, where intermediate tables are written.
 
     A session on one machine that names none gets a temporary folder; on a
     cluster that would not be shared, so it is an error there.
@@ -22,4 +22,9 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
             raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="cardrisk-llm-"))
         folder = checkpoint_dir(spark)
-    return f"{folder.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    return folder.rstrip("/")
+
+
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """A fresh path in the checkpoint folder."""
+    return f"{use_checkpoint_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
