@@ -8,8 +8,7 @@ The three compared models and their settings:
 * a random forest: 200 trees, depth 8, bootstrap, Gini, 5 candidate
   features per split, seed 42.
 * gradient-boosted trees: 200 rounds of depth-6 trees on logistic loss,
-  learning rate 0.3, seed 42.  MLlib's booster is first order and has no leaf
-  penalty, so it approximates rather than reproduces a second-order booster.
+  learning rate 0.3, L2 weight 1 on leaf values (see ``boosting``).
 
 Training data is hash-partitioned on its content to a width that follows from
 the data alone, and sorted, so the seeded samplers see the same partitions on
@@ -21,12 +20,13 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardrisk.config import materialize
+from cardrisk.operators.boosting import BoostedTrees, BoostedTreesModel
 from cardrisk.operators.sampling import complete
 
 ROWS_PER_TRAINING_TASK = 100_000
@@ -73,8 +73,8 @@ def random_forest(trees: int = 200, depth: int = 8, features_per_split: int = 5,
     )
 
 
-def boosted_trees(rounds: int = 200, depth: int = 6, step: float = 0.3, seed: int = 42) -> GBTClassifier:
-    return GBTClassifier(maxIter=rounds, maxDepth=depth, stepSize=step, lossType="logistic", seed=seed, maxMemoryInMB=1024)
+def boosted_trees(rounds: int = 200, depth: int = 6, step: float = 0.3, l2: float = 1.0) -> BoostedTrees:
+    return BoostedTrees(rounds=rounds, depth=depth, step=step, l2=l2)
 
 
 def score(model, df: DataFrame, vec: str = "scaled", keep: Sequence[str] = ("id", "label")) -> DataFrame:
@@ -93,30 +93,21 @@ def score(model, df: DataFrame, vec: str = "scaled", keep: Sequence[str] = ("id"
     return out.select(*keep, p.alias("fraud_probability"), predicted.cast("int").alias("predicted_label"))
 
 
+def _importances(values: Sequence[float], names: Sequence[str]) -> DataFrame:
+    total = sum(values) or 1.0
+    rows = [(name, float(v) / total) for name, v in zip(names, values, strict=True)]
+    return SparkSession.getActiveSession().createDataFrame(rows, "feature string, importance double")
+
+
 def feature_importances(model, names: Sequence[str]) -> DataFrame:
     """(feature, importance) for every feature; all 0 when the model has no split."""
-    spark = SparkSession.getActiveSession()
     values = model.featureImportances.toArray().tolist()
-    values += [0.0] * (len(names) - len(values))
-    total = sum(values)
-    if total > 0:
-        values = [v / total for v in values]
-    return spark.createDataFrame(list(zip(names, [float(v) for v in values])), "feature string, importance double")
+    return _importances(values + [0.0] * (len(names) - len(values)), names)
 
 
-def split_gains(model, names: Sequence[str], folder: str) -> DataFrame:
-    """(feature, importance) of a boosted model: mean loss reduction per split on the feature, normalised.
-
-    The model is saved to the new path ``folder``; its stored nodes hold each split's gain.
-    """
-    spark = SparkSession.getActiveSession()
-    model.write().save(folder)
-    node = spark.read.parquet(f"{folder}/data").select("nodeData.*").where("leftChild >= 0")
-    gains = node.groupBy(F.col("split.featureIndex").alias("i")).agg(F.avg(F.col("gain") * F.col("rawCount")).alias("gain"))
-    total = gains.agg(F.sum("gain")).first()[0]
-    features = spark.createDataFrame(list(enumerate(names)), "i int, feature string")
-    share = F.try_divide(F.col("gain"), F.lit(total).cast("double"))
-    return features.join(F.broadcast(gains), "i", "left").select("feature", F.coalesce(share, F.lit(0.0)).alias("importance"))
+def split_gains(model: BoostedTreesModel, names: Sequence[str]) -> DataFrame:
+    """(feature, importance) of boosted trees: mean loss reduction per split on the feature, normalised."""
+    return _importances(model.mean_gains(len(names)), names)
 
 
 def logistic_coefficients(model, names: Sequence[str]) -> DataFrame:

@@ -7,7 +7,6 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardrisk.config import new_path
 from cardrisk.operators import metrics as M
 from cardrisk.operators import models as ML
 from cardrisk.operators import thresholds
@@ -69,10 +68,6 @@ def boosted_trees_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return _fixed_split_scores(spark, data_dir, "GradientBoostedTrees")
 
 
-def _boosted_gains(spark: SparkSession, model) -> DataFrame:
-    return ML.split_gains(model, MODEL_FEATURES, new_path(spark, "model"))
-
-
 def _export_importances(spark: SparkSession, data_dir: str, importances: DataFrame, report: str) -> DataFrame:
     ranked = M.rank_importances(importances)
     export_csv(ranked, target_for(spark, data_dir, f"reports/fixed_split/{report}"), order_by=["importance_rank"])
@@ -87,7 +82,7 @@ def rf_feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def boosted_feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean gain per split of each feature in the boosted trees, largest first (also exported as CSV)."""
-    gains = _boosted_gains(spark, P.fixed_split_model(spark, data_dir, "GradientBoostedTrees"))
+    gains = ML.split_gains(P.fixed_split_model(spark, data_dir, "GradientBoostedTrees"), MODEL_FEATURES)
     return _export_importances(spark, data_dir, gains, "xgb_feature_importances")
 
 
@@ -182,7 +177,7 @@ def dashboard_report_export(spark: SparkSession, data_dir: str) -> DataFrame:
         "rf_feature_importances": M.rank_importances(
             ML.feature_importances(run.models["RandomForest"], MODEL_FEATURES)
         ).select("feature", "importance"),
-        "xgb_feature_importances": _boosted_gains(spark, run.models["GradientBoostedTrees"]),
+        "xgb_feature_importances": ML.split_gains(run.models["GradientBoostedTrees"], MODEL_FEATURES),
         "fraud_summary_by_hour": J.fraud_summary_by_hour(spark, data_dir),
         "fraud_summary_by_day": J.fraud_summary_by_day(spark, data_dir),
         "fraud_summary_by_user": J.fraud_summary_by_card(spark, data_dir),

@@ -606,3 +606,64 @@ SELECT feature, any_value(1 - h / h_rows) AS history_null_share, any_value(1 - r
   any_value(history_mean) AS history_mean, any_value(request_mean) AS request_mean,
   max(abs(h_below / h - r_below / r)) AS ks_distance
 FROM totals LEFT JOIN cumulative USING (feature) GROUP BY feature"""
+
+
+_FOLDED = """,
+folded AS (
+  SELECT txn_id, lower(trim(card_ref, ' ')) AS card_ref, amount, class,
+    1356998400000000 + CAST(round(time_seconds * 1000000.0) AS BIGINT) AS ts_us
+  FROM {source} WHERE time_seconds IS NOT NULL
+)"""
+
+CARD_TESTING_SIGNALS = _with(DEDUP_CTE) + _FOLDED.format(source="dedup") + """
+SELECT f.txn_id, f.card_ref, make_timestamp(f.ts_us) AS transaction_ts, f.amount,
+  count(o.txn_id) AS same_amount_payments,
+  count(DISTINCT o.card_ref) AS same_amount_cards,
+  count(DISTINCT o.card_ref) FILTER (WHERE o.class = 1) AS same_amount_fraud_cards
+FROM folded f LEFT JOIN folded o
+  ON o.amount = f.amount AND o.ts_us BETWEEN f.ts_us - 3600000000 AND f.ts_us
+  AND o.card_ref IS NOT NULL AND o.card_ref IS DISTINCT FROM f.card_ref
+WHERE f.class = 1 AND f.amount IS NOT NULL
+GROUP BY ALL"""
+
+REQUEST_PREVIOUS_PAYMENT = _with(DEDUP_CTE, MEDIANS_CTE, FILLED_CTE) + _FOLDED.format(source="filled") + """,
+requests AS (
+  SELECT request_id, lower(trim(card_ref, ' ')) AS card_ref, amount,
+    1356998400000000 + CAST(round(time_seconds * 1000000.0) AS BIGINT) AS ts_us
+  FROM txn_to_score QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY received_at) = 1
+)
+SELECT r.request_id, r.card_ref, make_timestamp(r.ts_us) AS transaction_ts, r.amount,
+  p.txn_id AS previous_txn_id, make_timestamp(p.ts_us) AS previous_ts, p.amount AS previous_amount,
+  p.class AS previous_class, (r.ts_us - p.ts_us) / 1000000.0 AS seconds_since_previous
+FROM requests r LEFT JOIN folded p ON p.card_ref = r.card_ref AND p.ts_us < r.ts_us
+QUALIFY row_number() OVER (PARTITION BY r.request_id ORDER BY p.ts_us DESC NULLS LAST, p.txn_id DESC) = 1"""
+
+CARD_SEQUENCE_FEATURES = _with(DEDUP_CTE, MEDIANS_CTE, FILLED_CTE) + _FOLDED.format(source="filled") + """
+SELECT txn_id, card_ref, make_timestamp(ts_us) AS transaction_ts,
+  row_number() OVER card - 1 AS prior_payments,
+  (ts_us - lag(ts_us) OVER card) / 1000000.0 AS seconds_since_previous,
+  coalesce(CAST(sum(CAST(amount AS DECIMAL(38,6))) OVER last10 AS DOUBLE) / NULLIF(count(amount) OVER last10, 0), 0.0) AS avg_amount_prior_10
+FROM folded WHERE card_ref IS NOT NULL
+WINDOW card AS (PARTITION BY card_ref ORDER BY ts_us, txn_id),
+  last10 AS (PARTITION BY card_ref ORDER BY ts_us, txn_id ROWS BETWEEN 10 PRECEDING AND 1 PRECEDING)"""
+
+FRAUD_CUBE = _with(*_CLEAN_CHAIN) + """,
+banded AS (
+  SELECT *, CAST(transaction_ts AS DATE) AS date,
+    CAST(CASE WHEN amount >= 10000 THEN 10000 WHEN amount >= 1000 THEN 1000 WHEN amount >= 100 THEN 100
+      WHEN amount >= 10 THEN 10 WHEN amount >= 1 THEN 1 WHEN amount >= 0 THEN 0 END AS INTEGER) AS amount_band
+  FROM clean
+)
+SELECT concat_ws(',',
+    CASE WHEN grouping(date) = 0 THEN 'date' END,
+    CASE WHEN grouping(transaction_hour) = 0 THEN 'transaction_hour' END,
+    CASE WHEN grouping(is_night_transaction) = 0 THEN 'is_night_transaction' END,
+    CASE WHEN grouping(amount_band) = 0 THEN 'amount_band' END) AS grouped_by,
+  date, transaction_hour, is_night_transaction, amount_band,
+  count(*) AS total_transactions,
+  count(*) FILTER (WHERE class = 1) AS fraud_transactions,
+  count(*) FILTER (WHERE class = 1) / count(*) AS fraud_rate,
+  coalesce(CAST(sum(CAST(amount AS DECIMAL(38,6))) FILTER (WHERE class = 1) AS DOUBLE), 0.0) AS fraud_amount,
+  count(DISTINCT card_id) AS cards
+FROM banded
+GROUP BY CUBE (date, transaction_hour, is_night_transaction, amount_band)"""

@@ -55,19 +55,21 @@ def commit_version(spark: SparkSession, target: str, version_path: str, name: st
     _write_text(spark, f"{target.rstrip('/')}/{POINTERS}/{name}", version_path)
 
 
-def current_version(spark: SparkSession, target: str) -> str | None:
-    """Folder of the newest committed version of ``target``, or None."""
-    fs, hpath, jvm = _jvm_fs(spark, f"{target.rstrip('/')}/{POINTERS}")
+def published_versions(spark: SparkSession, target: str) -> list[str]:
+    """Names of the committed versions of ``target``, oldest first."""
+    fs, hpath, _ = _jvm_fs(spark, f"{target.rstrip('/')}/{POINTERS}")
     if not fs.exists(hpath):
+        return []
+    names = (st.getPath().getName() for st in fs.listStatus(hpath))
+    return sorted(n for n in names if not n.startswith("."))
+
+
+def current_version(spark: SparkSession, target: str, back: int = 0) -> str | None:
+    """Folder of the newest committed version of ``target``, or of the one ``back`` versions earlier; None without one."""
+    names = published_versions(spark, target)
+    if len(names) <= back:
         return None
-    names = sorted(
-        st.getPath().getName()
-        for st in fs.listStatus(hpath)
-        if not st.getPath().getName().startswith(".")
-    )
-    if not names:
-        return None
-    return _read_text(spark, f"{target.rstrip('/')}/{POINTERS}/{names[-1]}")
+    return _read_text(spark, f"{target.rstrip('/')}/{POINTERS}/{names[-1 - back]}")
 
 
 def publish_table(
@@ -101,9 +103,9 @@ def publish_table(
     return version
 
 
-def read_published(spark: SparkSession, target: str, drop: list[str] | None = None) -> DataFrame:
-    """Read the current version of a published table."""
-    version = current_version(spark, target)
+def read_published(spark: SparkSession, target: str, drop: list[str] | None = None, back: int = 0) -> DataFrame:
+    """Read the current version of a published table, or the one published ``back`` versions before it."""
+    version = current_version(spark, target, back)
     if version is None:
         raise FileNotFoundError(f"no published table at {target}")
     return spark.read.parquet(version).drop(*(drop or []))

@@ -98,8 +98,8 @@ def assert_frames_match(actual: pd.DataFrame, expected: pd.DataFrame, keys: list
             ok = np.isclose(x, y, rtol=rtol, atol=1e-12, equal_nan=True)
             assert ok.all(), f"column {c}: first mismatch at {np.argmin(ok)}: {x[~ok][:3]} vs {y[~ok][:3]}"
         else:
-            left = [None if (v is None or (isinstance(v, float) and np.isnan(v)) or v is pd.NaT) else v for v in av]
-            right = [None if (v is None or (isinstance(v, float) and np.isnan(v)) or v is pd.NaT) else v for v in ev]
+            left = [None if v is None or pd.isna(v) else v for v in av]
+            right = [None if v is None or pd.isna(v) else v for v in ev]
             left = [bool(v) if isinstance(v, (bool, np.bool_)) else v for v in left]
             right = [bool(v) if isinstance(v, (bool, np.bool_)) else v for v in right]
             if pd.api.types.is_datetime64_any_dtype(av):
