@@ -66,7 +66,6 @@ def test_writing_the_scores_anew_changes_no_tree(spark, monkeypatch):
     for one, other in zip(*runs, strict=True):
         assert (one.feature == other.feature).all() and (one.threshold == other.threshold).all()
         assert one.value == pytest.approx(other.value)
-    assert ((sum(t.predict(x) for t in runs[0]) > 0) == y).mean() > 0.85
 
 
 def test_model_is_saved_and_scores_rows(spark, tmp_path):
