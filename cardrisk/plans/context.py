@@ -40,6 +40,11 @@ def _key(spark: SparkSession, data_dir: str) -> tuple:
     return key
 
 
+def data_state(spark: SparkSession, data_dir: str) -> str:
+    """A checksum that changes with the folder's input files."""
+    return hashlib.md5(repr(_key(spark, data_dir)[2]).encode("utf-8")).hexdigest()
+
+
 def clean_stages(spark: SparkSession, data_dir: str, n_cards: int = 2000) -> CleanStages:
     """Deduplicated, filled and clean tables of ``data_dir``, built once per application."""
     prepare_session(spark)

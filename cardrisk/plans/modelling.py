@@ -135,7 +135,7 @@ def modelling_run(spark: SparkSession, data_dir: str) -> TrainedModels:
     def build():
         prepared = stratified_prepared(spark, data_dir)
         balanced = balanced_training(prepared, training_neighbors(prepared))
-        return fit_and_score(prepared, balanced)
+        return fit_and_score(prepared, balanced, standard_classifiers)
 
     return cached(spark, data_dir, "modelling_run", build)
 
@@ -163,8 +163,7 @@ def fixed_split_model(spark: SparkSession, data_dir: str, name: str):
 
     def build():
         train = ML.to_training_frame(fixed_split_balanced(spark, data_dir))
-        est = ML.random_forest() if name == "RandomForest" else ML.boosted_trees()
-        return est.fit(train)
+        return standard_classifiers(train.count())[name].fit(train)
 
     return cached(spark, data_dir, f"fixed_split_model_{name}", build)
 

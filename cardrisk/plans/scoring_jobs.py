@@ -5,13 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cardrisk.operators import models as ML
 from cardrisk.operators.drift import feature_drift
 from cardrisk.operators.features import row_features
-from cardrisk.operators.scoring import first_arrival, request_features
-from cardrisk.plans import modelling as P
+from cardrisk.operators.scoring import arrival_features, first_arrival, request_features
 from cardrisk.plans.context import cached, clean_stages, target_for
-from cardrisk.schema import IMPUTED, REQUEST_COLUMNS, WINDOW_7D
+from cardrisk.plans.deployment import deployed_model
+from cardrisk.schema import IMPUTED, REQUEST_COLUMNS
 from cardrisk.sources.landing_csv import ingest_landed_lines
 from cardrisk.sources.sinks import publish_table, read_published
 from cardrisk.sources.tables import read_landed_lines, read_raw_transactions, read_requests
@@ -66,39 +65,12 @@ def score_request_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return cached(spark, data_dir, "score_request_features", build)
 
 
-def score_requests(features: DataFrame, trained: P.TrainedModels, best_name: str) -> DataFrame:
-    """Scale request features with the training statistics and score them with one model.
-
-    Requests whose features are incomplete keep a NULL probability and label.
-    """
-    scaled = trained.prepared.scaler.apply(features.select("request_id", "card_ref", "features"))
-    scores = ML.score(trained.models[best_name], scaled, keep=("request_id",))
-    return (
-        scaled.select("request_id", "card_ref")
-        .join(scores, "request_id", "left")
-        .select(
-            "request_id",
-            "card_ref",
-            "fraud_probability",
-            "predicted_label",
-            F.lit(best_name).alias("model"),
-        )
-    )
-
-
-def best_model_name(spark: SparkSession, data_dir: str) -> str:
-    summary = P.performance_summary(P.modelling_run(spark, data_dir))
-    return P.best_of(summary).first()["best_model"]
-
-
 def batch_fraud_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every request with the best trained model; publish scores with model and run."""
-    trained = P.modelling_run(spark, data_dir)
-    name = best_model_name(spark, data_dir)
-    scored = score_requests(score_request_features(spark, data_dir), trained, name)
-    run = spark.sparkContext.applicationId
+    """Score every request with the deployed model; publish scores with the model and its training run."""
+    deployed = deployed_model(spark, data_dir)
+    scored = deployed.score(score_request_features(spark, data_dir))
     target = target_for(spark, data_dir, "request_scores")
-    publish_table(scored.withColumn("training_run", F.lit(run)), target)
+    publish_table(scored.withColumn("training_run", F.lit(deployed.training_run)), target)
     return read_published(spark, target).select("request_id", "card_ref", "fraud_probability", "predicted_label", "model")
 
 
@@ -132,32 +104,14 @@ def approx_distinct_card_refs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def make_stream_scorer(spark: SparkSession, data_dir: str):
-    """A micro-batch scorer with the best trained model, loaded once.
+    """A micro-batch scorer with the deployed model, loaded once.
 
-    Each batch's requests get features over the labelled history plus the
-    requests received so far (earlier batches and this one).
+    Each request's features count the labelled history and the requests that
+    arrived before it, in earlier batches or in its own.
     """
-    stages = clean_stages(spark, data_dir)
-    trained = P.modelling_run(spark, data_dir)
-    name = best_model_name(spark, data_dir)
+    stages, deployed = clean_stages(spark, data_dir), deployed_model(spark, data_dir)
 
     def score_batch(new: DataFrame, earlier: DataFrame) -> DataFrame:
-        new_requests = new.select(*REQUEST_COLUMNS)
-        # Only rows that can fall inside a new request's windows are needed:
-        # the same card, from 7 days before its earliest new request on, plus
-        # the card's untimed rows (they form their own frame).
-        reach = new_requests.where(F.col("card_ref").isNotNull()).groupBy("card_ref").agg(
-            (F.min("time_seconds") - F.lit(float(WINDOW_7D // 1_000_000))).alias("_from")
-        )
-
-        def relevant(df: DataFrame) -> DataFrame:
-            keep = F.col("time_seconds").isNull() | (F.col("time_seconds") >= F.col("_from"))
-            return df.join(reach, "card_ref").where(keep).drop("_from")
-
-        requests = relevant(earlier.select(*REQUEST_COLUMNS)).unionByName(new_requests)
-        feats = request_features(requests, relevant(stages.filled), stages.medians).join(
-            new.select("request_id"), "request_id", "left_semi"
-        )
-        return score_requests(feats, trained, name)
+        return deployed.score(arrival_features(new.select(*REQUEST_COLUMNS), earlier.select(*REQUEST_COLUMNS), stages.filled, stages.medians))
 
     return score_batch

@@ -56,12 +56,19 @@ def test_publish_versions_and_pointer(spark):
     assert read_published(spark, target).count() == 5
 
 
-def test_batch_sink_commits_each_batch_once(spark):
-    target = os.path.join(tempfile.mkdtemp(prefix="cardrisk-sink-"), "s")
-    assert write_batch(spark.range(3), target, 0)
-    assert not write_batch(spark.range(3), target, 0)  # a replayed batch writes nothing
-    assert write_batch(spark.range(2), target, 1)
-    assert read_batches(spark, target, spark.range(1).schema).count() == 5
+def test_each_micro_batch_is_kept_once(spark):
+    target = os.path.join(tempfile.mkdtemp(prefix="cardrisk-sink-"), "table")
+    schema = spark.range(1).schema
+    assert read_batches(spark, target, schema, ["id"]).count() == 0
+    write_batch(spark.range(3), target, 0)
+    write_batch(spark.range(3), target, 0)  # a batch that runs again writes nothing
+    write_batch(spark.range(2), target, 1)
+    assert read_batches(spark, target, schema, ["id"]).count() == 5
+    assert read_batches(spark, target, schema, ["id"], before=1).count() == 3
+    spark.range(2).write.parquet(f"{target}/batch_id=2")
+    os.remove(f"{target}/batch_id=2/_SUCCESS")  # as if the run had stopped before the end
+    write_batch(spark.range(2), target, 2)
+    assert read_batches(spark, target, schema, ["id"]).count() == 7
 
 
 def _plan(df) -> str:
