@@ -8,10 +8,10 @@ rejected when the runner-up comes too close.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable
 
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,7 +19,7 @@ from cardrisk.llm.batches import judge_texts
 
 UNDETERMINED = "und"
 
-_LETTER = re.compile(r"[^\W\d_]")
+_LETTER = regex.compile(r"\p{L}")
 _PREDICTED = pa.struct([("lang_pred", pa.string()), ("score", pa.float64()), ("rejected", pa.bool_())])
 
 
@@ -27,9 +27,10 @@ def language_dictionaries(docs: DataFrame, learn: Column | None = None, texts_pe
     """Raw-content dictionaries by language, from ``docs`` (doc_id, text, lang).
 
     ``learn`` says which rows may be learned from.  Of each language the
-    ``texts_per_language`` rows with the smallest hash of their id are used,
-    and each gives an equal share of ``dictionary_bytes``; so what reaches the
-    driver is bounded, whatever one language's share of the rows.
+    ``texts_per_language`` ids with the smallest hash are used, and each gives
+    an equal share of ``dictionary_bytes``; so what reaches the driver is
+    bounded, whatever one language's share of the rows.  Of rows that share an
+    id and a language one gives its text.
     """
     usable = F.col("lang").isNotNull() & F.col("doc_id").isNotNull()
     if learn is not None:
@@ -39,13 +40,14 @@ def language_dictionaries(docs: DataFrame, learn: Column | None = None, texts_pe
     # First within 256 slots of each language, so that no task sees more than a bounded part of a common one.
     chosen = docs.where(usable).select("doc_id", "lang", slot.alias("slot"))
     for groups in (["lang", "slot"], ["lang"]):
-        rank = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
-        chosen = chosen.withColumn("rank", rank).where(F.col("rank") <= texts_per_language)
+        rank = F.dense_rank().over(Window.partitionBy(*groups).orderBy(*order))
+        chosen = chosen.withColumn("rank", rank).where(F.col("rank") <= texts_per_language).distinct()
     share = max(1, dictionary_bytes // texts_per_language)
     length = F.length("text")
     # A passage from the middle; beginnings are often titles.
     passage = F.substring("text", F.greatest(F.lit(1), (length / 2 - share / 2).cast("int")), F.lit(share))
-    rows = docs.join(F.broadcast(chosen.select("doc_id", "lang", "rank")), ["doc_id", "lang"]).select("lang", "rank", passage.alias("passage")).where("passage is not null").collect()
+    texts = docs.select("doc_id", "lang", "text").join(F.broadcast(chosen.select("doc_id", "lang", "rank")), ["doc_id", "lang"])
+    rows = texts.groupBy("lang", "rank").agg(F.min(passage).alias("passage")).where("passage is not null").collect()
     parts: dict[str, list[tuple[int, str]]] = {}
     for row in rows:
         parts.setdefault(row.lang, []).append((row.rank, row.passage))

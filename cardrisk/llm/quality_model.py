@@ -1,8 +1,8 @@
 """Text quality classifier: Naive Bayes features under a linear support vector machine.
 
-A text is described by which n-grams of word shapes it holds: ``Word`` has the
-shape ``Xx``, ``$9.50`` has ``$0.0`` and a word equal to the one before it has
-``=``.  Each n-gram's indicator is scaled by how much likelier it is in good
+A text is described by the words it holds and by its n-grams of word shapes:
+``Word`` has the shape ``Xx``, ``$9.50`` has ``$0.0`` and a word equal to the one
+before it has ``=``.  Each n-gram's indicator is scaled by how much likelier it is in good
 texts than in bad ones (the log-count ratio of Naive Bayes), and a hinge-loss
 model over the scaled indicators is fitted by dual coordinate descent.
 """
@@ -20,9 +20,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardrisk.llm.batches import judge_texts, map_columns
+from cardrisk.llm.batches import LOWER_ASCII, judge_texts, map_columns
 
-BUCKETS = 1 << 18
+SHAPE_BUCKETS = 1 << 18
+#: Words have buckets of their own, behind those of the shapes.
+BUCKETS = 2 * SHAPE_BUCKETS
 
 _SHAPE = bytes(ord("X") if 65 <= b <= 90 else ord("x") if 97 <= b <= 122 or b > 127 else ord("0") if 48 <= b <= 57 else b for b in range(256))
 _RUNS = re.compile(rb"([^\s])\1+")
@@ -33,7 +35,7 @@ _FEATURES = pa.schema([("doc_id", pa.int64()), ("features", pa.list_(pa.int32())
 
 
 def ngram_buckets(text: bytes, codes: dict[bytes, int]) -> np.ndarray:
-    """Hash buckets of the distinct 1- to 4-grams of the text's word shapes; ``codes`` remembers shapes."""
+    """Hash buckets of the text's distinct words and 1- to 4-grams of word shapes; ``codes`` remembers shapes."""
     words = text.split()
     if not words:
         return np.zeros(0, np.int64)
@@ -55,7 +57,8 @@ def ngram_buckets(text: bytes, codes: dict[bytes, int]) -> np.ndarray:
         parts.append((hashed * _STEPS[0]) >> np.uint64(46))
         if len(hashed) < 2:
             break
-    return np.unique(np.concatenate(parts)).astype(np.int64)
+    own = np.array([zlib.crc32(w) for w in set(text.translate(LOWER_ASCII).split())], np.int64)
+    return np.concatenate([np.unique(np.concatenate(parts)).astype(np.int64), SHAPE_BUCKETS + np.unique(own % SHAPE_BUCKETS)])
 
 
 @dataclass
@@ -113,17 +116,20 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, learn: Column | None
     """Fit on texts of ``docs`` (doc_id, text) that ``labels`` (doc_id, quality 0 or 1) marks.
 
     ``learn`` says which ids may be learned from.  At most ``most_rows``
-    labelled rows are used, those with the smallest hash of their id: enough
-    for the few n-grams that matter, and a bound on what reaches the driver.
+    labelled ids are used, half of them of each class, those with the smallest
+    hash: enough for the n-grams that matter, and a bound on what reaches the
+    driver.  So a rare class is in the sample however rare it is.  An id that
+    ``labels`` marks both ways counts as good; of rows that share an id the one
+    with the smallest text is used.
     """
     usable = F.col("quality").isin(0, 1) & F.col("doc_id").isNotNull()
     if learn is not None:
         usable &= learn
-    known = docs.select("doc_id").join(labels.where(usable).groupBy("doc_id").agg(F.max("quality").alias("quality")), "doc_id")
-    sample = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_rows)
-    chosen = {r.doc_id: r.quality for r in sample.collect()}
+    known = docs.select("doc_id").distinct().join(labels.where(usable).groupBy("doc_id").agg(F.max("quality").alias("quality")), "doc_id")
+    samples = [known.where(F.col("quality") == q).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_rows // 2) for q in (0, 1)]
+    chosen = {r.doc_id: r.quality for r in samples[0].unionByName(samples[1]).collect()}
     ids = docs.sparkSession.createDataFrame([(i,) for i in chosen], "doc_id long")
-    texts = docs.select("doc_id", "text").join(F.broadcast(ids), "doc_id", "left_semi")  # at most most_rows ids
+    texts = docs.select("doc_id", "text").join(F.broadcast(ids), "doc_id", "left_semi").groupBy("doc_id").agg(F.min("text").alias("text"))  # at most most_rows ids
 
     def work(slices: Iterator[list[list]]) -> Iterator[dict]:
         codes: dict[bytes, int] = {}

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from bisect import insort
 from heapq import heappop, heappush
+from math import inf
 
 import numpy as np
 import pyarrow as pa
@@ -56,6 +57,7 @@ class BallTree:
         self.ids, self.vectors = ids[order], vectors[order]
         self.centres, self.radii = np.array(centres), np.array(radii)
         self.smallest = [int(self.ids[a:b].min()) for a, b, _, _ in self.nodes]
+        self.largest = float(np.abs(points).max(initial=0))
 
     def bounds(self, queries: np.ndarray) -> np.ndarray:
         """For each query and node, a value that no inner product with a vector below the node exceeds."""
@@ -67,7 +69,10 @@ class BallTree:
     def search(self, own: int, query: np.ndarray, bounds: list[float], k: int, floor: tuple[int, int] | None) -> list[tuple[int, int]]:
         """The query's k best (-score, id), smallest first, but ``own`` and those that don't beat ``floor``."""
         best: list[tuple[int, int]] = []
-        limit = floor or (1 << 62, 0)
+        limit = floor or (inf, 0)
+        # Sums that 64 bits may not hold are made of Python's own integers.
+        wide = self.largest * float(np.abs(query.astype(np.float64)).sum()) >= 2.0**62
+        query = query.astype(object) if wide else query
         queue = [(-bounds[0], 0)]
         while queue:
             bound, node = heappop(queue)
@@ -80,9 +85,10 @@ class BallTree:
                 heappush(queue, (-bounds[left], left))
                 heappush(queue, (-bounds[right], right))
                 continue
-            scores = self.vectors[first:last] @ query
+            scores = (self.vectors[first:last].astype(object) if wide else self.vectors[first:last]) @ query
             near = np.flatnonzero(scores >= -limit[0])
-            for i in near[np.lexsort((self.ids[first + near], -scores[near]))]:
+            by_id = near[np.argsort(self.ids[first + near], kind="stable")]
+            for i in by_id[np.argsort(-scores[by_id], kind="stable")]:
                 found = (-int(scores[i]), int(self.ids[first + i]))
                 if found >= limit:
                     break
@@ -111,15 +117,17 @@ def largest_inner_products(vectors: DataFrame, is_query: Column, k: int, scale:
     Components x become floor(scale * x), so scores are exact integers.
     Returns query_id, rank (from 1), vec_id and score; equal scores are ranked
     by vec_id, and a query never finds its own vec_id.  Queries with fewer
-    partners return them all.  Rows without an id or vector, with a missing or
-    non-finite component, or with one beyond 2**28 after scaling take no part;
-    vectors of different lengths don't meet.  Rows that repeat a vec_id count
+    partners return them all.  Rows without an id or vector, or with a missing or
+    non-finite component take no part; vectors of different lengths don't meet.
+    A scaled component or a result that 64 bits can't hold is an error.  Rows that repeat a vec_id count
     as one partner, by their best score, and as one query, by their smallest
     vector.
     """
-    whole = F.transform(F.col("embedding"), lambda x: F.floor(F.lit(float(scale)) * x.cast("double")))
+    too_large = F.raise_error(F.lit("a scaled vector component doesn't fit 64 bits")).cast("long")
+    scaled = F.transform(F.col("embedding"), lambda x: F.lit(float(scale)) * x.cast("double"))
+    whole = F.transform(scaled, lambda x: F.when(F.abs(x) < 2.0**63, F.floor(x)).otherwise(too_large))
     sound = F.size("embedding") > 0
-    sound &= F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x.cast("double") * scale) < float(1 << 28)))
+    sound &= F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x.cast("double")) < float("inf")))
     rows = materialize(vectors.where(F.col("vec_id").isNotNull() & F.col("embedding").isNotNull() & F.coalesce(sound, F.lit(False))).select(F.col("vec_id").cast("long"), whole.alias("v"), F.coalesce(is_query, F.lit(False)).alias("asks")))
     n, asking = rows.agg(F.count("*"), F.count_if("asks")).first()
     shards, blocks = max(1, -(-n // SHARD_ROWS)), max(1, -(-asking // BLOCK_QUERIES))

@@ -102,6 +102,35 @@ def test_nearest_vectors_equal_brute_force(spark, monkeypatch):
     assert vector_search.largest_inner_products(table.where("false"), F.lit(True), k=5).count() == 0
 
 
+def test_scores_of_large_components_are_exact(spark):
+    long = [(i, [float(150_001 * (i + 1)) * (-1) ** (k * i) for k in range(256)]) for i in range(5)]
+    large = [(10, [2.0**21, 1.0]), (11, [2.0**22 + 0.5, -3.0]), (12, [-1.0, 2.0**30])]
+    rows = {i: [int(np.floor(256 * x)) for x in v] for i, v in long + large}
+    table = spark.createDataFrame(long + large, "vec_id long, embedding array<double>")
+    found = {(r.query_id, r["rank"]): (r.vec_id, r.score) for r in vector_search.largest_inner_products(table, F.lit(True), k=5).collect()}
+    for q, v in rows.items():
+        scores = sorted((-sum(a * b for a, b in zip(v, w, strict=True)), i) for i, w in rows.items() if i != q and len(w) == len(v))
+        assert [found[q, k] for k in range(1, len(scores) + 1)] == [(i, -s) for s, i in scores]
+
+
+def test_quality_model_reads_the_words_and_finds_rare_bad_texts(spark):
+    # Made-up texts that differ in their words only; one in fifty is an advertisement.
+    report, advert = "The court heard the case and the judge ruled on {} points.", "The pills cure the pain and the order ships in {} hours."
+    rows = [(i, (advert if i % 50 == 0 else report).format(i), int(i % 50 > 0)) for i in range(1000)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    model = train_quality_model(table, table.select("doc_id", "quality"), learn=F.col("doc_id") < 600, most_rows=20)
+    assert all((r.score >= 0.5) == (r.doc_id % 50 > 0) for r in score_quality(table, model).collect())
+
+
+def test_repeated_ids_and_clashing_names_in_language_samples(spark):
+    rows = [(1, "one text in English", "en")] * 400 + [(2, "ein deutscher Text", "de")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string").withColumns({"rank": F.lit(7), "slot": F.lit("x")})
+    dictionaries = language_dictionaries(docs)
+    assert dictionaries == {"de": b"ein deutscher text", "en": b"one text in english"}
+    signs = spark.createDataFrame([(1, "½ ² 12 ①"), (2, "ein Text")], "doc_id long, text string")
+    assert {r.doc_id: r.lang_pred for r in identify_languages(signs, dictionaries).collect()} == {1: "und", 2: "de"}
+
+
 def test_quality_model_on_held_out_documents(spark, sf001):
     docs, labels = (spark.read.parquet(f"{sf001}/{t}.parquet") for t in ("documents", "labels"))
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
