@@ -11,11 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardrisk.config import materialize
 from cardrisk.llm.language_id import language_dictionaries, language_of
 from cardrisk.llm.packing import pack_documents
 from cardrisk.llm.quality_model import quality_score, train_quality_model
 from cardrisk.llm.simhash import near_duplicate_groups
-from cardrisk.llm.storage import new_folder
+from cardrisk.llm.storage import new_folder, use_checkpoint_folder
 from cardrisk.llm.tokenizer import read_tokenizer
 
 
@@ -33,15 +34,15 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of near copies, that with the smallest id.
 
-    Ids may repeat or be missing, so a document goes by the hash of its id and
-    text; one without an id stays only if none in its group has one.
+    Ids may repeat or be missing, so rows are numbered first.  A document
+    without an id stays only if none in its group has one.
     """
-    new_folder(spark, "near-duplicates")
-    keyed = docs.withColumn("_key", F.xxhash64("doc_id", "text"))
-    groups = near_duplicate_groups(keyed.select(F.col("_key").alias("doc_id"), "text"), shingle_words=4, most_bits=4)
-    members = groups.select(F.col("doc_id").alias("_key"), "component_id").distinct().join(keyed.select("_key", "doc_id").distinct(), "_key")
-    first = members.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_key"))["_key"].alias("_key"))
-    return keyed.join(first.select("_key"), "_key", "left_semi").dropDuplicates(["_key"]).select(docs.columns)
+    use_checkpoint_folder(spark)
+    numbered = materialize(docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*docs.columns).alias("doc")))
+    groups = near_duplicate_groups(numbered.select(F.col("row").alias("doc_id"), "doc.text"), shingle_words=4, most_bits=4)
+    members = groups.select(F.col("doc_id").alias("row"), "component_id").join(numbered.select("row", "doc.doc_id"), "row")
+    first = members.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row"))["row"].alias("row"))
+    return numbered.join(first.select("row"), "row", "left_semi").select("doc.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
