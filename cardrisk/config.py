@@ -66,11 +66,6 @@ def output_root(spark: SparkSession) -> str:
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/cardrisk-output"
 
 
-def new_path(spark: SparkSession, purpose: str) -> str:
-    """A path not used before, among the checkpoints if the session has a folder for them."""
-    return f"{(checkpoint_dir(spark) or output_root(spark)).rstrip('/')}/cardrisk-{purpose}/{uuid.uuid4().hex}"
-
-
 def materialize(df: DataFrame, eager: bool = True) -> DataFrame:
     """Cut lineage of an intermediate result that several steps reuse.
 
