@@ -84,10 +84,12 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, capacity: int =
     and ids (little-endian unsigned 32-bit integers).  ``end_id`` closes each
     document, so a missing or empty text has that id alone.
 
-    Only the last few rests of a task can leave windows with more than
-    ``most_padding`` free places.  Such a window is cut into sequences whose
-    lengths are powers of two, which need no padding.  Sequence ids are unique;
-    they don't run without gaps.
+    Rests that leave more than ``most_padding`` places free in their window, as
+    those longer than half of it may, are strung together and cut into full
+    windows.  What remains at the end of a task is less than one window; it is
+    cut into sequences whose lengths are powers of two, which need no padding.
+    Sequence ids are unique; they don't run without gaps.  Rows that repeat are
+    packed as often as they come.
     """
     end = end_id.to_bytes(4, "little")
 
@@ -110,18 +112,22 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, capacity: int =
             return out
 
         def packed(last: bool) -> Iterator[list[tuple]]:
-            """Sequences made of the rests; loose windows wait for more rests unless these are the last."""
+            """Sequences made of the rests; less than one window waits for more rests unless these are the last."""
             nonlocal rests
             pool, rests = rests, []
             for window in fill_windows([len(r[3]) // 4 for r in pool], capacity):
                 pieces = [pool[i] for i in window]
-                filled = sum(len(p[3]) // 4 for p in pieces)
-                if capacity - filled <= most_padding:
+                if capacity - sum(len(p[3]) // 4 for p in pieces) <= most_padding:
                     yield pieces
-                elif last:
-                    yield from powers_of_two(pieces, filled)
                 else:
                     rests += pieces
+            full, left = divmod(sum(len(r[3]) // 4 for r in rests), capacity)
+            sizes = [capacity] * full
+            if last:
+                sizes += [left] if capacity - left <= most_padding else [1 << b for b in reversed(range(left.bit_length())) if left >> b & 1]
+            rests.reverse()
+            for size in sizes:
+                yield cut_off(rests, size)
 
         held = 0
         for doc_ids, texts in slices:
@@ -145,18 +151,14 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, capacity: int =
     return map_columns(docs.select(F.col("doc_id").cast("long"), "text"), ["doc_id", "text"], work, _PIECES)
 
 
-def powers_of_two(pieces: list[tuple], filled: int) -> Iterator[list[tuple]]:
-    """Cut a window's pieces into sequences whose lengths are the powers of two in ``filled``."""
-    left = list(reversed(pieces))
-    for bit in range(filled.bit_length() - 1, -1, -1):
-        room, sequence = (filled >> bit & 1) << bit, []
-        while room:
-            doc_id, start, total, ids = left.pop()
-            size = len(ids) // 4
-            if size > room:
-                left.append((doc_id, start + room, total, ids[4 * room :]))
-                ids, size = ids[: 4 * room], room
-            sequence.append((doc_id, start, total, ids))
-            room -= size
-        if sequence:
-            yield sequence
+def cut_off(pieces: list[tuple], size: int) -> list[tuple]:
+    """Take ``size`` tokens from the end of the list of pieces, cutting the last piece taken where it is too long."""
+    taken = []
+    while size:
+        doc_id, start, total, ids = pieces.pop()
+        if len(ids) // 4 > size:
+            pieces.append((doc_id, start + size, total, ids[4 * size :]))
+            ids = ids[: 4 * size]
+        taken.append((doc_id, start, total, ids))
+        size -= len(ids) // 4
+    return taken

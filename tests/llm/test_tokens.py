@@ -106,5 +106,15 @@ def test_packed_pieces_cover_each_document_once(spark, spec, pool):
             assert {r.doc_tokens for r in pieces} == {len(own[0])}
 
 
+def test_documents_over_half_a_window_share_windows(spark, spec):
+    draw = random.Random(5)
+    sizes = [draw.randint(1030, 2010) for _ in range(1000)]
+    docs = spark.createDataFrame([(i, "a " * (n - 1)) for i, n in enumerate(sizes)], "doc_id long, text string").coalesce(1)
+    for pool in (4_000_000, 100_000):
+        rows = pack_documents(docs, spec, end_id=1, pool_tokens=pool).drop("ids").collect()
+        assert sum(r.length for r in rows) == sum(sizes)
+        assert len({r.sequence_id for r in rows}) <= sum(sizes) / 2048 * 1.02
+
+
 def test_packing_nothing(spark, spec):
     assert pack_documents(no_documents(spark), spec, end_id=1).count() == 0
