@@ -20,6 +20,7 @@ from functools import lru_cache
 from heapq import nsmallest
 from itertools import count
 from math import inf
+from operator import add
 from struct import pack
 
 import numpy as np
@@ -55,6 +56,7 @@ class PieceLattice:
     """
 
     def __init__(self, model: bytes, n: int = 2, remembered: int = 350_000):
+        from ahocorasick import Automaton
         from sentencepiece import SentencePieceProcessor
 
         vocabulary = SentencePieceProcessor(model_proto=model)
@@ -72,8 +74,11 @@ class PieceLattice:
         least = min(s for s, _ in self.pieces.values() if s > -1e8)  # runs of spaces have a far lower one
         self.pieces = {p: (max(s, least - 1), i) for p, (s, i) in self.pieces.items()}
         self.unknown = least - 10
-        #: Every beginning of a piece, with the score and id of those that are pieces themselves.
-        self.opening = {p[:k]: self.pieces.get(p[:k]) for p in self.pieces for k in range(1, len(p) + 1)}
+        self.characters = {p for p in self.pieces if len(p) == 1}
+        self.automaton = Automaton()  # finds all pieces in a text, longer ones first among those that end together
+        for piece, (score, ids) in self.pieces.items():
+            self.automaton.add_word(piece, (len(piece), score, ids))
+        self.automaton.make_automaton()
         self.joined = {p[k : k + 2] for p in self.pieces for k in range(len(p) - 1)}
         # Chunks end before a space or after a word.  A sign that some piece joins to a mark is no part of a word here.
         joining = "".join(sorted({re.escape(p[0]) for p in self.joined if re.fullmatch(r"\w[^\w ]", p)}))
@@ -81,41 +86,55 @@ class PieceLattice:
         self.chunks = re.compile(rf" *{mark}*{word}+| *{mark}+| +")
         self.chunked = not any(p[1] == " " != p[0] for p in self.joined)
         self.known: dict[str, Part] = {}
+        self.older: dict[str, Part] = {}  # known before; what still occurs moves back
 
     def search(self, text: str) -> list[Segmentation]:
         """The best segmentations of one part of the lattice, best first."""
-        size, opening = len(text), self.opening
-        ends: list[list[tuple[int, float, bytes]]] = [[] for _ in range(size + 1)]
-        best = [0.0] + [-inf] * size
-        for start in range(size):
-            so_far = best[start]
-            for end in range(start + 1, size + 1):
-                piece = opening.get(text[start:end], 0)
-                if piece:
-                    score, ids = piece
-                    ends[end].append((start, score, ids))
-                    if so_far + score > best[end]:
-                        best[end] = so_far + score
-                elif piece == 0:  # no piece begins like this
-                    break
-            if text[start] not in self.pieces:
-                ends[start + 1].append((start, self.unknown, b"".join(self.bytes_at[b] for b in text[start].encode())))
-                best[start + 1] = max(best[start + 1], so_far + self.unknown)
-        # The estimates are exact: each entry stands for a finished segmentation of that score,
-        # so no more entries than segmentations still wanted can matter.
+        edges = self.automaton.iter(text)  # by end, then longest first: the character's own piece comes last
+        if not self.characters.issuperset(text):
+            spelled = [(i, (1, self.unknown, b"".join([self.bytes_at[b] for b in c.encode()]))) for i, c in enumerate(text) if c not in self.characters]
+            edges = sorted([*edges, *spelled], key=lambda edge: (edge[0], -edge[1][0]))
+        best, last_piece = [0.0], [(0, 0.0, b"")]
+        ends: list[list[tuple[int, float, bytes]]] = [[]]  # by place, the pieces that end there
+        choices, top = [], -inf
+        for _, piece in edges:
+            length, score, _ = piece
+            score += best[-length]
+            if score > top:
+                top, chosen = score, piece
+            choices.append(piece)
+            if length == 1:
+                best.append(top)
+                last_piece.append(chosen)
+                ends.append(choices)
+                choices, top = [], -inf
+        # The estimates are exact, so the best piece before a place never changes an entry's estimate:
+        # it is followed at once, and only other pieces are queued.  Each entry stands for a finished
+        # segmentation of that score, so no more entries than segmentations still wanted can matter.
         found: list[Segmentation] = []
-        queue = [(-best[size], b"", size, 0.0)]
-        while queue and len(found) < self.n:
-            _, ids, at, score = queue.pop(0)
-            if not at:
-                found.append((score, ids))
-                continue
-            wanted = self.n - len(found)
-            for start, value, own in ends[at]:
-                loss = -(best[start] + value + score)
-                if len(queue) < wanted or loss < queue[-1][0]:
-                    insort(queue, (loss, own + ids, start, value + score))
-                    del queue[wanted:]
+        order = count()
+        queue: list[tuple] = [(-best[-1], next(order), len(text), 0.0, None)]
+        while queue:
+            _, _, at, score, behind = queue.pop(0)
+            wanted = self.n - len(found) - 1
+            del queue[wanted:]
+            while at:
+                chosen = last_piece[at]
+                if wanted:
+                    for piece in ends[at]:
+                        if piece is not chosen:
+                            length, value, ids = piece
+                            loss = -(best[at - length] + value + score)
+                            if len(queue) < wanted or loss < queue[-1][0]:
+                                insort(queue, (loss, next(order), at - length, value + score, (ids, behind)))
+                                del queue[wanted:]
+                length, value, ids = chosen
+                at, score, behind = at - length, value + score, (ids, behind)
+            pieces = []
+            while behind:
+                ids, behind = behind
+                pieces.append(ids)
+            found.append((score, b"".join(pieces)))
         return found
 
     @staticmethod
@@ -142,12 +161,18 @@ class PieceLattice:
         return out
 
     def _learn(self, chunk: str) -> Part:
-        known, parts, start = self.known, [], 0
+        known, older, parts, start = self.known, self.older, [], 0
+        if chunk in older:
+            known[chunk] = older[chunk]
+            return known[chunk]
+        if all(map(self.joined.__contains__, map(add, chunk, chunk[1:]))):
+            known[chunk] = self._part(self.search(chunk))
+            return known[chunk]
         for end in range(1, len(chunk) + 1):
             if end == len(chunk) or chunk[end - 1 : end + 1] not in self.joined:
                 part = chunk[start:end]
                 if part not in known:
-                    known[part] = self._part(self.search(part))
+                    known[part] = older.get(part) or self._part(self.search(part))
                 parts.append(known[part])
                 start = end
         if len(parts) > 1:
@@ -159,8 +184,8 @@ class PieceLattice:
         if not text:
             return [(0.0, b"")]
         text = " " + text  # the model's words begin with a space
-        if len(self.known) > self.remembered:
-            self.known = {}
+        if len(self.known) > self.remembered // 2:
+            self.known, self.older = {}, self.known
         known = self.known
         chunks = self.chunks.findall(text) if self.chunked else [text]
         return self._combine([known.get(c) or self._learn(c) for c in chunks])
