@@ -36,49 +36,39 @@ MORE_NOTICES = {
     "cc by nd": "cc-by-nd",
     "all rights reserved": "all-rights-reserved",
 }
-#: Licence identifiers, in lower case, whose label is another one.
-IDENTIFIERS = {
-    "apache-2.0": "apache-2",
-    "gpl-2.0": "gpl-2",
-    "gpl-2.0-only": "gpl-2",
-    "gpl-2.0-or-later": "gpl-2",
-    "gpl-3.0": "gpl-3",
-    "gpl-3.0-only": "gpl-3",
-    "gpl-3.0-or-later": "gpl-3",
-    "lgpl-2.1-only": "lgpl",
-    "lgpl-2.1-or-later": "lgpl",
-    "lgpl-3.0-only": "lgpl",
-    "agpl-3.0-only": "agpl-3",
-    "agpl-3.0-or-later": "agpl-3",
-    "mpl-2.0": "mpl-2",
-    "bsd-2-clause": "bsd",
-    "bsd-3-clause": "bsd",
-    "cc-by-nc-4.0": "cc-by-nc",
-    "cc-by-sa-4.0": "cc-by-sa",
-    "cc-by-nd-4.0": "cc-by-nd",
-}
+#: Labels of licence identifiers without their version, where the label is another one.
+FAMILIES = {"0bsd": "bsd", "bsd-2-clause": "bsd", "bsd-3-clause": "bsd", "bsd-4-clause": "bsd", "mit-0": "mit", "cc0": "cc0-1.0"}
 #: How freely a text under a licence may be reused, from 0 (not at all) to 1; other licences count as 0.
 FREEDOM = {
     "mit": 1.0,
     "apache-2": 1.0,
     "bsd": 1.0,
     "isc": 1.0,
+    "zlib": 1.0,
+    "bsl-1": 1.0,
     "cc0-1.0": 1.0,
     "unlicense": 1.0,
-    "cc-by-4.0": 0.9,
+    "wtfpl": 1.0,
+    "cc-by": 0.9,
     "mpl-2": 0.7,
+    "epl-2": 0.7,
     "lgpl": 0.6,
     "cc-by-sa": 0.5,
     "gpl-2": 0.4,
     "gpl-3": 0.4,
     "agpl-3": 0.3,
     "cc-by-nc": 0.2,
+    "cc-by-nc-sa": 0.2,
     "cc-by-nd": 0.1,
+    "cc-by-nc-nd": 0.1,
 }
 
 _TAG = "spdx license identifier"
 _TAGGED = re.compile(rb"spdx-license-identifier:[ \t]*([^\r\n]*)")
 _TOKENS = re.compile(r"[()]|[a-z0-9][a-z0-9.+:-]*")
+_IDENTIFIER = re.compile(r"(.+?)(?:-(\d+)(?:\.\d+)*)?(?:\+|-only|-or-later)?")
+_OWN_IDENTIFIER = re.compile(r"(?:documentref-.+:)?licenseref-.+|[a-z].*-v?\d.*")
+_EXCEPTION = re.compile(r".*(?:exception|syscall-note).*|.+-\d.*")
 _SEPARATORS = bytes(b if chr(b).isalnum() and b < 128 or b > 127 else 32 for b in LOWER_ASCII)
 _BINDING = {"or": 1, "and": 2, "with": 3}
 
@@ -96,13 +86,27 @@ _FOUND = pa.schema(
 )
 
 
+def license_label(identifier: str) -> str | None:
+    """Label of a lower-case licence identifier, or None for a word that is none.
+
+    ``+``, ``-only`` and ``-or-later`` don't change the label.  An identifier
+    without a known label stands for itself; it has a version number or begins
+    with ``licenseref-``, which tells it from prose.
+    """
+    name, version = _IDENTIFIER.fullmatch(identifier).groups()
+    for label in (FAMILIES.get(identifier), FAMILIES.get(name), f"{name}-{version}", name):
+        if label in FREEDOM:
+            return label
+    return identifier if _OWN_IDENTIFIER.fullmatch(identifier) else None
+
+
 def evaluate_expression(text: str) -> tuple[set[str], float | None]:
     """Labels in a licence expression and how freely it lets the text be reused.
 
     ``or`` leaves the choice to the user, so the freest side counts; ``and``
     binds to both, so the strictest counts; ``with`` adds an exception, which
     lifts half of what the licence withholds.  The expression ends where its
-    grammar does, so a comment sign or prose behind it is ignored.  Without
+    grammar does, so a comment sign or prose is ignored.  Without
     any licence the second value is None.
     """
     labels: set[str] = set()
@@ -120,10 +124,16 @@ def evaluate_expression(text: str) -> tuple[set[str], float | None]:
                 operators.append(token)
             elif token == ")" or token in _BINDING:
                 break
+            elif operators and operators[-1] == "with":
+                if not _EXCEPTION.fullmatch(token):
+                    break
+                values.append(0.0)
+                operand_next = False
             else:
-                label = IDENTIFIERS.get(token, token)
-                if not (operators and operators[-1] == "with"):
-                    labels.add(label)
+                label = license_label(token)
+                if label is None:
+                    break
+                labels.add(label)
                 values.append(FREEDOM.get(label, 0.0))
                 operand_next = False
         elif token in _BINDING:
@@ -137,10 +147,12 @@ def evaluate_expression(text: str) -> tuple[set[str], float | None]:
             operators.pop()
         else:
             break
-    while operators:  # an expression that breaks off keeps what it has said so far
-        if operators[-1] == "(" or operand_next:
+    # An expression that breaks off keeps what it has said so far.
+    while operand_next and operators and operators.pop() == "(":
+        pass
+    while operators:
+        if operators[-1] == "(":
             operators.pop()
-            operand_next = False
         else:
             apply()
     return labels, values[-1] if values else None
@@ -156,7 +168,7 @@ def scan_licenses(docs: DataFrame, notices: dict[str, str] | None = None, more:
     (with those of further notices and of identifier tags; both distinct,
     sorted and comma-joined) and score: how freely the strictest statement
     lets the text be reused, 0 where there is none.  A missing text counts as
-    empty.
+    empty, and rows that repeat are scanned each.
     """
     notices = NOTICES if notices is None else notices
     more = MORE_NOTICES if more is None else more

@@ -49,6 +49,15 @@ def test_notices_are_found_at_their_words(spark):
         ("((", set(), None),
         (")", set(), None),
         ("Own-1.0", {"own-1.0"}, 0.0),
+        ("LicenseRef-Mine", {"licenseref-mine"}, 0.0),
+        ("LGPL-2.1", {"lgpl"}, 0.6),
+        ("AGPL-3.0", {"agpl-3"}, 0.3),
+        ("GPL-2.0+ OR CC-BY-4.0", {"gpl-2", "cc-by"}, 0.9),
+        ("CC0-1.0 AND 0BSD AND BSD-3-Clause", {"cc0-1.0", "bsd"}, 1.0),
+        ("see the LICENSE file", set(), None),
+        ("MIT with all files", {"mit"}, 1.0),
+        ("MIT AND (", {"mit"}, 1.0),
+        ("GPL-3.0 AND (MIT OR ((see below", {"gpl-3", "mit"}, 0.4),
     ],
 )
 def test_licence_expressions(text, labels, freedom):
