@@ -18,7 +18,7 @@ from cardrisk.llm.batches import LOWER_ASCII, map_columns
 
 #: Rules for sites: ``host/path`` covers the host, its subdomains and all paths that start so.
 SITE_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
-#: Words that mark a host as unwanted, by category.  In paths they stay free, as articles are about them too.
+#: Words and phrases that mark a host as unwanted, by category; words with an innocent use stand in phrases only.  In paths they stay free, as articles are about them too.
 UNWANTED_HOSTS = {
     "betting": """
         baccarat bet bets betting blackjack bookie bookies bookmaker bookmakers casinos freebet freebets gamble gambling jackpot jackpots
@@ -27,22 +27,25 @@ UNWANTED_HOSTS = {
     """,
     "advertising and tracking": """
         adclick adclicks adnetwork ads adserver adservers adservice adserving adsystem adtech adtrack adtracker adtracking advert advertising
-        adverts affiliate affiliates banner banners clickbait clicktrack clicktracker clicktracking doubleclick popunder popunders popup popups
-        retargeting telemetry tracker trackers tracking tracking-pixel web-beacon werbung publicidad publicite
+        adverts clickbait clicktrack clicktracker clicktracking doubleclick popunder popunders 
+        retargeting tracking-pixel web-beacon werbung publicidad publicite
+        ad-banner ad-banners ad-tracker ad-trackers ad-tracking affiliate-ads banner-ads click-tracker click-tracking popup-ads user-tracking visitor-tracking
     """,
     "spam": """
         cialis diet-pills fake-watches free-followers free-money get-rich get-rich-quick link-farm linkfarm make-money-fast malware miracle-cure
-        payday-loan payday-loans phishing replica-watches scam spam spammer spammers spamming viagra weight-loss-pills cracked keygen keygens
+        payday-loan payday-loans phishing replica-watches scam spam spammer spammers spamming viagra weight-loss-pills keygen keygens
+        cracked-apps cracked-games cracked-software
     """,
     "adult": """
-        adult adults-only camgirl camgirls camsex escort escorts erotic erotica erotik fetish hentai hookup hookups milf nsfw nude nudes porn
-        porno pornos pornography sexcam sexcams sexchat sextube sexvideo sexvideos sexshop stripper strippers striptease xrated x-rated
+        adults-only camgirl camgirls camsex escort escorts erotic erotica erotik fetish hentai milf nsfw nude nudes porn
+        porno pornos pornography sexcam sexcams sexchat sextube sexvideo sexvideos sexshop strippers striptease xrated x-rated
+        adult-chat adult-dating adult-films adult-movies adult-video adult-videos adult-webcam adult-webcams hookup-dating
     """,
 }
 #: Hosts with such a word that serve another purpose.
 WANTED_HOSTS = """
-    adult-education adult-learning adult-literacy anti-malware anti-phishing anti-scam anti-spam malware-analysis no-spam
-    parcel-tracking problem-gambling report-phishing responsible-gambling scam-alert stop-gambling stop-scam stop-spam
+    anti-malware anti-phishing anti-scam anti-spam malware-analysis no-spam
+    problem-gambling report-phishing responsible-gambling scam-alert stop-gambling stop-scam stop-spam
 """
 #: Patterns for URLs without a site rule: ``^`` stands for an end or a character other than 0-9 and a-z, ``*`` for anything.
 #: One that starts with ``//`` covers only hosts, at the start of any word.

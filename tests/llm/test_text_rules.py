@@ -162,7 +162,12 @@ def test_unwanted_hosts_are_blocked_by_category(spark):
         "http://x.adserver.example.com:80/b": "block",
         "http://viagra-shop.example.com/?a": "block",
         "http://free.porn/": "block",
+        "http://adult-videos.example.com/": "block",
+        "http://x.ad-tracker.example.com/": "block",
         "http://anti-spam.example.com/": "allow",
+        "http://tracker.example.org/": "allow",
+        "http://bug-tracker.example.com/": "allow",
+        "http://adult-swim-lessons.example.com/": "allow",
         "http://alphabet.example.com/tracking/poker": "allow",
         "http://example.com/spam": "allow",
         "http://example.com?spam": "allow",
