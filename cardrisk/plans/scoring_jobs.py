@@ -5,12 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cardrisk.operators.anomaly import anomaly_scores
+from cardrisk.operators.attribution import explained_score, reasons
+from cardrisk.operators.cleaning import impute_median
 from cardrisk.operators.drift import feature_drift
 from cardrisk.operators.features import row_features
 from cardrisk.operators.scoring import arrival_features, first_arrival, request_features
 from cardrisk.plans.context import cached, clean_stages, target_for
 from cardrisk.plans.deployment import deployed_model
-from cardrisk.schema import IMPUTED, REQUEST_COLUMNS
+from cardrisk.schema import COMPONENTS, IMPUTED, MODEL_FEATURES, REQUEST_COLUMNS
 from cardrisk.sources.landing_csv import ingest_landed_lines
 from cardrisk.sources.sinks import publish_table, read_published
 from cardrisk.sources.tables import read_landed_lines, read_raw_transactions, read_requests
@@ -74,6 +77,22 @@ def batch_fraud_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_published(spark, target).select("request_id", "card_ref", "fraud_probability", "predicted_label", "model")
 
 
+def flag_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per flagged request and feature: how much it pushed the deployed model's score up or down."""
+    flagged = batch_fraud_scoring(spark, data_dir).where(F.col("predicted_label") == 1).select("request_id")
+    deployed = deployed_model(spark, data_dir)
+    score = explained_score(spark, deployed.model.stages[0], target_for(spark, data_dir, "explained_models"))
+    rows = deployed.scaler.apply(score_request_features(spark, data_dir).join(flagged, "request_id"))
+    return reasons(rows, score, MODEL_FEATURES)
+
+
+def request_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How unusual each request's components are among legitimate transactions, without a trained classifier."""
+    stages = clean_stages(spark, data_dir)
+    requests = impute_median(request_dedup(spark, data_dir), stages.medians, IMPUTED)
+    return anomaly_scores(requests, stages.filled.where(F.col("class") == 0), COMPONENTS, "request_id")
+
+
 def ingest_landing_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse landed CSV files into typed rows with load-order ids; reject files with a bad line.
 
