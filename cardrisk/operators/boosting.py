@@ -2,9 +2,10 @@
 
 Each round fits one tree to the first and second derivatives of the logistic
 loss at the current scores.  A tree grows level by level: every task adds up the
-derivatives of its rows by node, feature and bin of the feature's values, and
-Spark brings the sums of a node together, where its best split is chosen.  Only
-these sums leave a task, so what travels doesn't grow with its rows.
+derivatives of its rows by node, feature and bin of the feature's values, and the
+best split of each node follows from the sums over all tasks.  Only these sums
+leave a task, so what travels doesn't grow with its rows.  The rows stay in
+Spark's cache, as one byte per value, with their scores.
 
 With the sums G and H of a node's derivatives, a leaf is worth -G / (H + l2),
 and a split gains (GL^2 / (HL + l2) + GR^2 / (HR + l2) - G^2 / (H + l2)) / 2.
@@ -13,29 +14,35 @@ and a split gains (GL^2 / (HL + l2) + GR^2 / (HR + l2) - G^2 / (H + l2)) / 2.
 from __future__ import annotations
 
 import json
+import math
 from collections.abc import Iterator, Sequence
 from copy import copy
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import RDD, StorageLevel
 from pyspark.ml import Estimator, Model
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.param import Param, TypeConverters
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from cardrisk.config import materialize
 
 BLOCK_ROWS = 16_384
-#: After so many trees the rows' scores are written anew, so that a pass applies few trees.
-TREES_PER_TABLE = 20
+#: Rows that are worth a task of their own, and the most that one task takes.
+LEAST_TASK_ROWS, MOST_TASK_ROWS = 65_536, 2_000_000
+#: After so many trees the scores are worked out from the first table again, so that Spark's plan stays short.
+TREES_PER_TABLE = 50
+#: Derivatives are added up as multiples of this, so that sums are exact in any order.
+UNIT = 2.0**-30
+#: Up to so many tasks send their sums to the driver; the sums of more are first brought together in tasks.
+DIRECT_TASKS = 32
 
-_SUMS = pa.schema([("node", pa.int32()), ("part", pa.int64()), ("sums", pa.binary())])
-_SPLITS = pa.schema([("node", pa.int32()), ("gain", pa.float64()), ("feature", pa.int32()), ("bin", pa.int32()), *((c, pa.float64()) for c in ("g", "h", "left_g", "left_h"))])
-_BLOCKS = pa.schema([("part", pa.int64()), ("bins", pa.binary()), ("labels", pa.binary()), ("margins", pa.binary())])
+_BLOCKS = pa.schema([("bins", pa.binary()), ("labels", pa.binary())])
 
 
 class Tree:
@@ -95,68 +102,81 @@ def _matrix(column: pa.Array) -> np.ndarray:
 
 
 def _binned(rows: DataFrame, edges: list[np.ndarray]) -> DataFrame:
-    """The rows (x, label) as blocks of one byte per value; a block is one row of the result."""
+    """The rows (x, label) as blocks of one byte per value, feature by feature; a block is one row of the result."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        at = TaskContext.get().partitionId() << 32
         for batch in batches:
-            x, labels = _matrix(batch["x"]), batch["label"].to_numpy(zero_copy_only=False)
-            bins = np.stack([np.searchsorted(e, x[:, i]) for i, e in enumerate(edges)], axis=1).astype(np.uint8)
+            x, labels = _matrix(batch["x"]), batch["label"].to_numpy(zero_copy_only=False).astype(np.uint8)
             for first in range(0, len(x), BLOCK_ROWS):
                 part = slice(first, first + BLOCK_ROWS)
-                values = [at], [bins[part].tobytes()], [labels[part].astype(np.uint8).tobytes()], [np.zeros(len(labels[part])).tobytes()]
-                yield pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in zip(values, _BLOCKS.types, strict=True)], schema=_BLOCKS)
-                at += 1
+                bins = np.stack([np.searchsorted(e, x[part, i]) for i, e in enumerate(edges)]).astype(np.uint8)
+                yield pa.RecordBatch.from_pydict({"bins": [bins.tobytes()], "labels": [labels[part].tobytes()]}, schema=_BLOCKS)
 
     return rows.select("x", "label").mapInArrow(run, from_arrow_schema(_BLOCKS))
 
 
-def _read_blocks(batches: Iterator[pa.RecordBatch], n_features: int, trees: Sequence[Tree]) -> Iterator[tuple]:
-    """part, bins, labels and current scores of each block, ``trees`` included."""
-    for batch in batches:
-        for part, bins, labels, margins in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-            x = np.frombuffer(bins, np.uint8).reshape(-1, n_features)
-            yield part, x, np.frombuffer(labels, np.uint8), sum((t.predict(x) for t in trees), np.frombuffer(margins))
+def _scored(table: DataFrame, tasks: int, n_features: int, trees: Sequence[Tree]) -> RDD:
+    """Blocks of bins by feature, labels and the scores that ``trees`` give."""
 
+    def read(block: Row) -> tuple:
+        x = np.frombuffer(block["bins"], np.uint8).reshape(n_features, -1)
+        return x, np.frombuffer(block["labels"], np.uint8), sum((t.predict(x.T) for t in trees), np.zeros(x.shape[1]))
 
-def _with_scores(blocks: DataFrame, n_features: int, trees: Sequence[Tree]) -> DataFrame:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, x, labels, margins in _read_blocks(batches, n_features, trees):
-            yield pa.RecordBatch.from_pydict({"part": [part], "bins": [x.tobytes()], "labels": [labels.tobytes()], "margins": [margins.tobytes()]}, schema=_BLOCKS)
-
-    return blocks.mapInArrow(run, from_arrow_schema(_BLOCKS))
+    return table.repartition(tasks).rdd.map(read)
 
 
-def _level_splits(blocks: DataFrame, n_features: int, bins: int, trees: Sequence[Tree], tree: Tree, level: int, l2: float, least_weight: float) -> dict[int, dict]:
-    """The best split of each node that ``tree`` has at ``level``, with the node's derivative sums."""
-    first, size = 2**level - 1, n_features * bins
+def _node_sums(blocks: RDD, tree: Tree, nodes: list[int], n_features: int, bins: int) -> np.ndarray:
+    """Both derivative sums of ``nodes``, the last that ``tree`` has, by node, feature and bin, in multiples of UNIT."""
+    place = np.full(len(tree.feature), -1)
+    place[nodes] = np.arange(len(nodes))
+    size = len(nodes) * bins
 
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total, part = np.zeros((2, 2**level * size)), None
-        offsets = np.arange(n_features) * bins
-        for this, x, labels, margins in _read_blocks(batches, n_features, trees):
-            part = this if part is None else part
+    def add_up(part: Iterator[tuple]) -> Iterator[np.ndarray]:
+        total = np.zeros((2, n_features, size), np.int64)
+        for x, labels, margins in part:
+            at = place[tree.nodes(x.T)]
+            rows = np.flatnonzero(at >= 0)
+            if len(rows) < len(at):
+                x, labels, margins, at = x.take(rows, axis=1), labels[rows], margins[rows], at[rows]
             p = 1 / (1 + np.exp(-np.clip(margins, -500, 500)))
-            node = tree.nodes(x) - first
-            open_rows = node >= 0
-            cell = ((node[:, None] * size + offsets) + x)[open_rows].ravel()
-            for k, values in enumerate((p - labels, p * (1 - p))):
-                total[k] += np.bincount(cell, np.repeat(values[open_rows], n_features), total.shape[1])
-        if part is not None:
-            sums = total.reshape(2, 2**level, size).swapaxes(0, 1)
-            used = [k for k in range(2**level) if sums[k, 1].any()]
-            yield pa.RecordBatch.from_pydict({"node": [first + k for k in used], "part": [part] * len(used), "sums": [sums[k].tobytes() for k in used]}, schema=_SUMS)
-
-    def choose(sums: pa.Table) -> pa.Table:
-        # Always added in the same order, so that the same rows give the same tree.
-        parts = sums.sort_by("part")["sums"].to_pylist()
-        g, h = sum(np.frombuffer(s).reshape(2, n_features, bins) for s in parts)
-        gain, feature, last = best_split(g, h, l2, least_weight)
-        row = sums["node"][0].as_py(), gain, feature, last, g[0].sum(), h[0].sum(), g[feature, : last + 1].sum(), h[feature, : last + 1].sum()
-        return pa.table([pa.array([v], t) for v, t in zip(row, _SPLITS.types, strict=True)], schema=_SPLITS)
-
-    found = blocks.mapInArrow(add_up, from_arrow_schema(_SUMS)).groupBy("node").applyInArrow(choose, from_arrow_schema(_SPLITS))
-    return {r["node"]: r.asDict() for r in found.collect()}  # at most 2 ** level rows
+            derivatives = [np.rint(d / UNIT) for d in (p - labels, p * (1 - p))]
+            for f in range(n_features):
+                cell = at * bins + x[f]
+                for k, d in enumerate(derivatives):
+                    total[k, f] += np.bincount(cell, d, size).astype(np.int64)
+        yield total
+
+    total = blocks.mapPartitions(add_up).treeReduce(np.add, depth=1 if blocks.getNumPartitions() <= DIRECT_TASKS else 2)
+    return total.reshape(2, n_features, len(nodes), bins).transpose(2, 0, 1, 3)
+
+
+def _grow(blocks: RDD, n_features: int, bins: int, depth: int, step: float, l2: float, least_weight: float) -> Tree:
+    """The next tree for the blocks' scores; its thresholds are bins.
+
+    Of two sister nodes only the one of less weight is added up.  The other has
+    what remains of their parent's sums.
+    """
+    tree = Tree(depth)
+    sums = {0: _node_sums(blocks, tree, [0], n_features, bins)[0]}
+    for level in range(depth):
+        lighter = {}
+        for node, total in sums.items():
+            g, h = total * UNIT
+            all_g, all_h = g[0].sum(), h[0].sum()
+            tree.value[node] = -step * all_g / (all_h + l2)
+            gain, feature, last = best_split(g, h, l2, least_weight)
+            if gain > 0:
+                tree.feature[node], tree.threshold[node], tree.gain[node] = feature, last, gain
+                left_g, left_h = g[feature, : last + 1].sum(), h[feature, : last + 1].sum()
+                tree.value[2 * node + 1] = -step * left_g / (left_h + l2)
+                tree.value[2 * node + 2] = -step * (all_g - left_g) / (all_h - left_h + l2)
+                lighter[node] = 2 * node + 1 + int(left_h > all_h - left_h)
+        if not lighter or level == depth - 1:
+            break
+        found = _node_sums(blocks, tree, list(lighter.values()), n_features, bins)
+        # The sister of node n is n + 1 for odd n, else n - 1.
+        sums = {k: v for (node, child), own in zip(lighter.items(), found, strict=True) for k, v in ((child, own), (4 * node + 3 - child, sums[node] - own))}
+    return tree
 
 
 def fit_trees(
@@ -164,30 +184,28 @@ def fit_trees(
 ) -> list[Tree]:
     """Boost ``rounds`` trees on ``rows``: x (array of ``n_features`` numbers without gaps) and label (0 or 1)."""
     edges = bin_edges(rows, n_features, bins)
-    blocks = materialize(_binned(rows, edges))
-    trees: list[Tree] = []
-    recent: list[Tree] = []  # trees that the table's scores don't hold yet; their thresholds are bins
-    for _ in range(rounds):
-        tree, open_nodes = Tree(depth), {0}
-        for level in range(depth):
-            splits = _level_splits(blocks, n_features, bins, recent, tree, level, l2, least_weight)
-            children = set()
-            for node in open_nodes & splits.keys():
-                s = splits[node]
-                tree.value[node] = -step * s["g"] / (s["h"] + l2)
-                if s["gain"] > 0:
-                    tree.feature[node], tree.threshold[node], tree.gain[node] = s["feature"], s["bin"], s["gain"]
-                    tree.value[2 * node + 1] = -step * s["left_g"] / (s["left_h"] + l2)
-                    tree.value[2 * node + 2] = -step * (s["g"] - s["left_g"]) / (s["h"] - s["left_h"] + l2)
-                    children |= {2 * node + 1, 2 * node + 2}
-            open_nodes = children
-            if not open_nodes:
-                break
-        recent.append(tree)
-        trees.append(_with_values(tree, edges))
-        if len(recent) == TREES_PER_TABLE:
-            blocks, recent = materialize(_with_scores(blocks, n_features, recent)), []
-    return trees
+    table = materialize(_binned(rows, edges))
+    n, cores = rows.count(), rows.sparkSession.sparkContext.defaultParallelism
+    tasks = max(1, min(cores, math.ceil(n / LEAST_TASK_ROWS)), math.ceil(n / MOST_TASK_ROWS))
+    trees: list[Tree] = []  # with bins as thresholds
+    blocks = _scored(table, tasks, n_features, trees).persist(StorageLevel.MEMORY_AND_DISK)
+    done = blocks  # the scores before, needed until the new ones are first used
+    while len(trees) < rounds:
+        tree = _grow(blocks, n_features, bins, depth, step, l2, least_weight)
+        trees.append(tree)
+        if done is not blocks:
+            done.unpersist()
+        done = blocks
+        blocks = done.map(partial(_add_tree, tree)) if len(trees) % TREES_PER_TABLE else _scored(table, tasks, n_features, list(trees))
+        blocks.persist(StorageLevel.MEMORY_AND_DISK)
+    for kept in {done, blocks}:
+        kept.unpersist()
+    return [_with_values(tree, edges) for tree in trees]
+
+
+def _add_tree(tree: Tree, block: tuple) -> tuple:
+    x, labels, margins = block
+    return x, labels, margins + tree.predict(x.T)
 
 
 def _with_values(tree: Tree, edges: list[np.ndarray]) -> Tree:

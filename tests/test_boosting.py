@@ -68,6 +68,19 @@ def test_writing_the_scores_anew_changes_no_tree(spark, monkeypatch):
         assert one.value == pytest.approx(other.value)
 
 
+def test_a_level_takes_one_job_and_layout_changes_no_tree(spark):
+    x, y = sample(seed=3)
+    jobs, runs = [], []
+    for parts, rounds in ((1, 1), (5, 1), (5, 3)):
+        group = f"boosting-{parts}-{rounds}"
+        spark.sparkContext.setJobGroup(group, group)
+        runs.append(fit_trees(frame(spark, x, y).repartition(parts), x.shape[1], rounds=rounds, depth=3))
+        jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(group)))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert jobs[2] - jobs[1] <= 2 * 3
+    assert all((getattr(runs[0][0], field) == getattr(runs[2][0], field)).all() for field in ("feature", "threshold", "gain", "value"))
+
+
 def test_model_is_saved_and_scores_rows(spark, tmp_path):
     x, y = sample()
     model = BoostedTrees(rounds=3, depth=2).fit(frame(spark, x, y).select(array_to_vector("x").alias("features"), "label"))
