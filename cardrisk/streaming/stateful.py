@@ -1,27 +1,35 @@
 """Stream deduplication with Spark's keyed streaming state.
 
-Rows are grouped by a key (an export record, a request id); the state of a
-key records that it was already passed on.  Within a micro-batch a key's rows
-arrive as chunks, of which only the best row so far is kept, so a key with
-very many copies costs one row of memory.  State lives in the checkpoint's
-state store and survives restarts; the Parquet file sink commits each
-micro-batch exactly once through its own log.
+Rows are grouped by a key (an export record, a request id).  The state of a key
+holds its first row and the times of the micro-batches that brought it; while
+these are all the same, the key is new.  Copies are brought together before the
+shuffle, so a key with very many of them costs one row per task.  State lives in
+the checkpoint's state store and survives restarts; a micro-batch that runs again
+finds the folder that it has finished.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from cardrisk.functions import event_micros, hour_of_day, micros_to_timestamp
 from cardrisk.schema import EXPORT_FIELDS
+from cardrisk.sources.batch_sink import read_batches, write_batch
 
 _NULL = "\u0000"
+ALERTS = T.StructType(
+    [
+        T.StructField("txn_id", T.LongType()),
+        T.StructField("card_ref", T.StringType()),
+        T.StructField("transaction_ts", T.TimestampType()),
+        T.StructField("amount", T.DoubleType()),
+    ]
+)
 
 
 def record_key(cols: Sequence[str]) -> Column:
@@ -34,47 +42,29 @@ def record_key(cols: Sequence[str]) -> Column:
     return F.sha2(F.concat_ws("|", *parts), 256)
 
 
-def _first_unseen(order: Sequence[str]):
-    """Emit the smallest row by ``order`` of a key the first time the key appears."""
-
-    def run(key, chunks, state):
-        best = None
-        for pdf in chunks:
-            if len(pdf) == 0:
-                continue
-            cand = pdf.sort_values(list(order), kind="mergesort").head(1)
-            if best is None:
-                best = cand
-            else:
-                both = pd.concat([best, cand]).sort_values(list(order), kind="mergesort")
-                best = both.head(1)
-        if state.exists or best is None:
-            return
-        state.update((True,))
-        yield best
-
-    return run
-
-
 def first_occurrences(source: DataFrame, key: Column, order: Sequence[str]) -> DataFrame:
-    """The first row (smallest by ``order``) of every key, once, across micro-batches."""
-    keyed = source.withColumn("_key", key)
-    return keyed.groupBy("_key").applyInPandasWithState(
-        _first_unseen(order),
-        outputStructType=keyed.schema,
-        stateStructType="seen boolean",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    ).drop("_key")
+    """The first row (smallest by ``order``) of every key, once, across micro-batches; a stream of output mode update."""
+    names = [*order, *(c for c in source.columns if c not in order)]
+    # A micro-batch has one time for all its rows, also when it runs again.
+    keyed = source.withColumns({"_key": key, "_now": F.current_timestamp()})
+    kept = keyed.groupBy("_key").agg(F.min(F.struct(*names)).alias("_first"), F.min("_now").alias("_from"), F.max("_now").alias("_to"))
+    return kept.where(F.col("_from") == F.col("_to")).select(*[F.col("_first")[c].alias(c) for c in source.columns])
 
 
 def _sink(df: DataFrame, target: str, checkpoint: str, available_now: bool) -> StreamingQuery:
-    writer = df.writeStream.format("parquet").option("path", target).option("checkpointLocation", checkpoint)
-    writer = writer.outputMode("append")
+    def run(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, target, batch_id)
+
+    writer = df.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(run)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
 
+def passed_on(spark: SparkSession, target: str, schema: T.StructType, key: str) -> DataFrame:
+    """Every row that a stream of this module has written to ``target``, once."""
+    return read_batches(spark, target, schema, [key]).select(*schema.names)
+
+
 def distinct_records(source: DataFrame) -> DataFrame:
     """Each distinct export record once: its lowest txn_id copy in the micro-batch it first appears."""
     return first_occurrences(source, record_key(EXPORT_FIELDS), ["txn_id"])

@@ -11,8 +11,8 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from cardrisk.schema import COMPONENTS, EPOCH_MICROS
-from cardrisk.streaming import feed, outcomes
+from cardrisk.schema import COMPONENTS, EPOCH_MICROS, EXPORT_FIELDS
+from cardrisk.streaming import feed, outcomes, stateful
 
 START = datetime.datetime(2013, 2, 1)
 REQUEST = "request_id long, received_at timestamp, card_ref string, time_seconds double, amount double"
@@ -121,3 +121,25 @@ def test_scoring_goes_on_after_a_stop_between_its_two_tables(spark):
     start().awaitTermination()
     assert met == [(2, 0), (2, 2), (2, 2), (2, 4)]
     assert sorted(r.request_id for r in feed.streamed_scores(spark, f"{run}/out").collect()) == list(range(6))
+
+
+def test_records_are_passed_on_once_and_without_python(spark):
+    schema = "txn_id long, card_ref string, class int, " + ", ".join(f"{c} double" for c in EXPORT_FIELDS if c != "class")
+    record = lambda i, second, v: (i, f"card{i}", None, *[second if c == "time_seconds" else v for c in EXPORT_FIELDS if c != "class"])
+    night, noon = 3600.0, 43200.0
+    batches = [
+        [record(5, night, -0.0), record(4, night, 0.0), record(6, noon, None)],
+        [record(3, night, 0.0), record(7, noon, None), record(9, noon, 1.0), record(8, night, 2.0), record(10, None, 1.0)],
+        [record(1, noon, 1.0), record(2, night, 2.0)],
+    ]
+    run = tempfile.mkdtemp(prefix="cardrisk-records-")
+    for k, rows in enumerate(batches):  # each start goes on from the checkpoint of the one before
+        arrive(spark, rows, schema, f"{run}/in", f"part{k}")
+        source = spark.readStream.schema(schema).parquet(f"{run}/in")
+        stateful.dedup_stream(source, f"{run}/checkpoint", f"{run}/out").awaitTermination()
+        stateful.night_alert_stream(source, f"{run}/alert_checkpoint", f"{run}/alerts").awaitTermination()
+    found = stateful.passed_on(spark, f"{run}/out", source.schema, "txn_id").collect()
+    assert {tuple(r) for r in found} == {batches[0][1], batches[0][2], *batches[1][2:]} and len(found) == 5
+    alerts = stateful.passed_on(spark, f"{run}/alerts", stateful.ALERTS, "txn_id").collect()
+    assert sorted((r.txn_id, r.card_ref, r.amount) for r in alerts) == [(4, "card4", 0.0), (8, "card8", 2.0)]
+    assert "Pandas" not in stateful.distinct_records(source)._jdf.queryExecution().toString()
