@@ -164,23 +164,30 @@ def _block_top_k(k: int):
         qid = q["id"].to_numpy(dtype=np.int64)
         rid = r["id"].to_numpy(dtype=np.int64)
         ids, nids, dists = [], [], []
+        # Products of matrices tell quickly which rows can be among the nearest; only these are measured exactly.
+        r_square = (rv**2).sum(axis=1)
+        longest = r_square[np.isfinite(r_square)].max(initial=0.0)
         for start in range(0, len(qv), 64):
-            chunk = qv[start : start + 64]
-            d = np.sqrt(((chunk[:, None, :] - rv[None, :, :]) ** 2).sum(axis=2))
-            cid = qid[start : start + 64]
-            d[cid[:, None] == rid[None, :]] = np.inf
+            chunk, cid = qv[start : start + 64], qid[start : start + 64]
+            q_square = (chunk**2).sum(axis=1)
+            near = q_square[:, None] + r_square - 2 * chunk @ rv.T
+            near[cid[:, None] == rid[None, :]] = np.inf
+            bound = np.partition(near, min(k, len(rid)) - 1, axis=1)[:, min(k, len(rid)) - 1]
+            bound = bound + 1e-9 * (q_square + longest)  # far above the rounding error
             for row in range(len(chunk)):
-                order = np.lexsort((rid, d[row]))
-                order = [o for o in order if np.isfinite(d[row, o])][:k]
+                at = np.flatnonzero(~(near[row] > bound[row]) & (rid != cid[row]))
+                d = np.sqrt(((chunk[row] - rv[at]) ** 2).sum(axis=1))
+                order = np.lexsort((rid[at], d))
+                order = order[np.isfinite(d[order])][:k]
                 ids += [cid[row]] * len(order)
-                nids += list(rid[order])
-                dists += list(d[row, order])
+                nids += list(rid[at[order]])
+                dists += list(d[order])
         return pd.DataFrame({"id": ids, "neighbor_id": nids, "distance": dists})
 
     return run
 
 
-def minority_neighbors(rows: DataFrame, k: int = 5, id_col: str = "id", vec: str = "scaled", block_rows: int = 1024) -> DataFrame:
+def minority_neighbors(rows: DataFrame, k: int = 5, id_col: str = "id", vec: str = "scaled", block_rows: int = 8192) -> DataFrame:
     """For each row, its k nearest other rows by Euclidean distance (ties by lower id).
 
     Exact search compares every pair, so the rows are cut into blocks of about

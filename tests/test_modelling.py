@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import math
+import tracemalloc
 
 import numpy as np
 import pandas as pd
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cardrisk.operators import metrics as M
 from cardrisk.operators.correlation import correlation_matrix_long
-from cardrisk.operators.sampling import fit_scaler, largest_remainder_quotas, minority_neighbors, smote, stratified_split
+from cardrisk.operators.sampling import _block_top_k, fit_scaler, largest_remainder_quotas, minority_neighbors, smote, stratified_split
 
 
 @pytest.mark.parametrize("n0,n1,train0,train1", [(92, 8, 69, 6), (96, 4, 72, 3)])
@@ -129,3 +130,21 @@ def test_correlation_pairwise_with_nulls_and_constants(spark):
             assert r.correlation_value is None or np.isnan(r.correlation_value)
         else:
             assert r.correlation_value == pytest.approx(e, rel=1e-10, abs=1e-12)
+
+
+def test_neighbour_blocks_take_little_memory_and_equal_plain_search():
+    draw = np.random.default_rng(4)
+    x = np.vstack([draw.normal(size=(1500, 33)), np.zeros((4, 33)), np.full((1, 33), np.nan)])
+    x[100:110] = x[0]  # ties
+    ids = draw.permutation(len(x))
+    rows = pd.DataFrame({"id": np.tile(ids, 2), "_role": np.repeat([0, 1], len(x)), "vec": [*x, *x]})
+    tracemalloc.start()
+    found = _block_top_k(5)(rows)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 15e6
+    lists = {k: list(zip(g["neighbor_id"], g["distance"], strict=True)) for k, g in found.groupby("id")}
+    for i in [*range(0, 1500, 50), 101, 105, 1500, 1503, 1504]:
+        d = np.sqrt(((x[i] - x) ** 2).sum(axis=1))
+        plain = sorted((v, other) for v, other in zip(d, ids, strict=True) if other != ids[i] and np.isfinite(v))[:5]
+        assert lists.get(ids[i], []) == [(other, pytest.approx(v)) for v, other in plain]
