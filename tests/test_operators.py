@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cardrisk.operators import reports as R
 from cardrisk.operators.cleaning import dedup_keep_first, default_label, impute_median
-from cardrisk.operators.features import assign_card_bucket, rolling_card_features, row_features
+from cardrisk.operators.features import assign_card_bucket, rolling_card_features, rolling_features_of_even_keys, row_features
 from cardrisk.operators.ranking import global_row_number, keyed_running_totals
 from cardrisk.operators.selection import exact_lower_medians, kth_smallest
 from cardrisk.schema import COMPONENTS, EXPORT_FIELDS, RAW_SCHEMA
@@ -240,3 +240,20 @@ def test_running_totals_with_wide_shuffle_and_merged_partitions(spark):
         assert ranked.join(ref2, "id").where(F.col("rn") != F.col("rn2")).count() == 0
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", previous)
+
+
+def test_features_of_even_keys_equal_those_of_any_keys(spark):
+    draw = np.random.default_rng(5)
+    hour = 3_600_000_000
+    rows = [(i, i % 7, None if i % 31 == 0 else int(draw.integers(0, 400)) * hour, None if i % 13 == 0 else round(float(draw.normal(0, 90)), 2)) for i in range(900)]
+    df = spark.createDataFrame(rows, "txn_id long, card int, _ts_micros long, amount double").repartition(5)
+    found, expected = (sorted(map(tuple, f(df, key="card").collect())) for f in (rolling_features_of_even_keys, rolling_card_features))
+    assert found == expected and len(found) == 900
+
+
+def test_rows_without_copies_are_not_shuffled(spark):
+    wide = spark.range(3000).selectExpr("id as txn_id", "id div 2 + if(id > 20, id, 0) as k", "repeat(cast(id as string), 50) as note")
+    kept = dedup_keep_first(wide, keys=["k"])
+    assert kept.count() == wide.select("k").distinct().count()
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert "LeftAnti, BuildRight" in plan and "SortMergeJoin" not in plan
