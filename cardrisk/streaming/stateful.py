@@ -42,13 +42,17 @@ def record_key(cols: Sequence[str]) -> Column:
     return F.sha2(F.concat_ws("|", *parts), 256)
 
 
-def first_occurrences(source: DataFrame, key: Column, order: Sequence[str]) -> DataFrame:
-    """The first row (smallest by ``order``) of every key, once, across micro-batches; a stream of output mode update."""
-    names = [*order, *(c for c in source.columns if c not in order)]
+def first_occurrences(source: DataFrame, key: Column, order: Sequence[str], keep: Sequence[str] | None = None) -> DataFrame:
+    """The first row (smallest by ``order``) of every key, once, across micro-batches; a stream of output mode update.
+
+    Of each row the state holds ``keep`` only, which includes ``order``; all columns unless given.
+    """
+    keep = keep or source.columns
+    names = [*order, *(c for c in keep if c not in order)]
     # A micro-batch has one time for all its rows, also when it runs again.
     keyed = source.withColumns({"_key": key, "_now": F.current_timestamp()})
     kept = keyed.groupBy("_key").agg(F.min(F.struct(*names)).alias("_first"), F.min("_now").alias("_from"), F.max("_now").alias("_to"))
-    return kept.where(F.col("_from") == F.col("_to")).select(*[F.col("_first")[c].alias(c) for c in source.columns])
+    return kept.where(F.col("_from") == F.col("_to")).select(*[F.col("_first")[c].alias(c) for c in keep])
 
 
 def _sink(df: DataFrame, target: str, checkpoint: str, available_now: bool) -> StreamingQuery:
@@ -65,9 +69,9 @@ def passed_on(spark: SparkSession, target: str, schema: T.StructType, key: str)
     return read_batches(spark, target, schema, [key]).select(*schema.names)
 
 
-def distinct_records(source: DataFrame) -> DataFrame:
+def distinct_records(source: DataFrame, keep: Sequence[str] | None = None) -> DataFrame:
     """Each distinct export record once: its lowest txn_id copy in the micro-batch it first appears."""
-    return first_occurrences(source, record_key(EXPORT_FIELDS), ["txn_id"])
+    return first_occurrences(source, record_key(EXPORT_FIELDS), ["txn_id"], keep)
 
 
 def dedup_stream(source: DataFrame, checkpoint: str, target: str, available_now: bool = True) -> StreamingQuery:
@@ -76,13 +80,15 @@ def dedup_stream(source: DataFrame, checkpoint: str, target: str, available_now:
 
 
 def night_alert_stream(source: DataFrame, checkpoint: str, target: str, available_now: bool = True) -> StreamingQuery:
-    """One alert per distinct record whose UTC hour is 0 to 5."""
+    """One alert per distinct record whose UTC hour is 0 to 5.
+
+    Copies of a record share its time, so only records of the night need to be
+    remembered, and of these only what an alert tells.
+    """
     micros = event_micros("time_seconds")
-    alerts = (
-        distinct_records(source)
-        .where(hour_of_day(micros).between(0, 5))
-        .select("txn_id", "card_ref", micros_to_timestamp(micros).alias("transaction_ts"), "amount")
-    )
+    night = source.where(hour_of_day(micros).between(0, 5))
+    first = distinct_records(night, ["txn_id", "card_ref", "time_seconds", "amount"])
+    alerts = first.select("txn_id", "card_ref", micros_to_timestamp(micros).alias("transaction_ts"), "amount")
     return _sink(alerts, target, checkpoint, available_now)
 
 

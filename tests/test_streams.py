@@ -143,3 +143,14 @@ def test_records_are_passed_on_once_and_without_python(spark):
     alerts = stateful.passed_on(spark, f"{run}/alerts", stateful.ALERTS, "txn_id").collect()
     assert sorted((r.txn_id, r.card_ref, r.amount) for r in alerts) == [(4, "card4", 0.0), (8, "card8", 2.0)]
     assert "Pandas" not in stateful.distinct_records(source)._jdf.queryExecution().toString()
+
+
+def test_night_alerts_remember_night_records_only(spark):
+    schema = "txn_id long, card_ref string, class int, " + ", ".join(f"{c} double" for c in EXPORT_FIELDS if c != "class")
+    rows = [(i, "card", None, *[i * 3600.0 if c == "time_seconds" else 1.0 for c in EXPORT_FIELDS if c != "class"]) for i in range(24)]
+    run = tempfile.mkdtemp(prefix="cardrisk-night-")
+    arrive(spark, rows, schema, f"{run}/in", "part0")
+    stream = stateful.night_alert_stream(spark.readStream.schema(schema).parquet(f"{run}/in"), f"{run}/checkpoint", f"{run}/alerts")
+    stream.awaitTermination()
+    assert max(operator["numRowsTotal"] for p in stream.recentProgress for operator in p["stateOperators"]) == 6
+    assert sorted(r.txn_id for r in stateful.passed_on(spark, f"{run}/alerts", stateful.ALERTS, "txn_id").collect()) == list(range(6))
