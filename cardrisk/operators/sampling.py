@@ -25,6 +25,9 @@ from cardrisk.schema import MODEL_FEATURES
 
 log = logging.getLogger(__name__)
 
+#: Into how many tasks the exact neighbour search is divided at most.
+MOST_PAIR_TASKS = 10_000
+
 
 def assemble_features(df: DataFrame, cols: Sequence[str] = tuple(MODEL_FEATURES), out: str = "features") -> DataFrame:
     """Add an array<double> of the model features in order; booleans become 0/1.
@@ -191,10 +194,10 @@ def minority_neighbors(rows: DataFrame, k: int = 5, id_col: str = "id", vec: str
     """For each row, its k nearest other rows by Euclidean distance (ties by lower id).
 
     Exact search compares every pair, so the rows are cut into blocks of about
-    ``block_rows``; each (query block, reference block) pair is one task that
-    keeps only its k best per query row, and a final top-k merges the blocks.
-    No task holds more than two blocks, and only k candidates per row and
-    block are shuffled.
+    ``block_rows``; there are as many tasks as (query block, reference block)
+    pairs, each pair keeps only its k best per query row, and a final top-k
+    merges the blocks.  No task holds more than two blocks at once, and only k
+    candidates per row and block are shuffled.
     """
     base = rows.select(F.col(id_col).cast("long").alias("id"), F.col(vec).alias("vec"))
     m = base.count()
@@ -203,7 +206,9 @@ def minority_neighbors(rows: DataFrame, k: int = 5, id_col: str = "id", vec: str
     others = F.sequence(F.lit(0), F.lit(blocks - 1))
     queries = base.select(b.alias("_qb"), F.explode(others).alias("_rb"), F.lit(0).alias("_role"), "id", "vec")
     refs = base.select(F.explode(others).alias("_qb"), b.alias("_rb"), F.lit(1).alias("_role"), "id", "vec")
-    cand = queries.unionByName(refs).groupBy("_qb", "_rb").applyInPandas(_block_top_k(k), _NEIGHBOUR_SCHEMA)
+    # Pairs are small but take long to compare, so they are dealt out by number instead of by size.
+    pairs = queries.unionByName(refs).repartition(min(blocks**2, MOST_PAIR_TASKS), "_qb", "_rb")
+    cand = pairs.groupBy("_qb", "_rb").applyInPandas(_block_top_k(k), _NEIGHBOUR_SCHEMA)
     rank = Window.partitionBy("id").orderBy("distance", "neighbor_id")
     return (
         cand.withColumn("neighbor_rank", F.row_number().over(rank).cast("int"))

@@ -46,6 +46,16 @@ def _points(n, dim, seed):
     return rng.normal(size=(n, dim)).round(3)
 
 
+def test_neighbor_search_has_as_many_tasks_as_pairs_of_blocks(spark):
+    df = spark.range(48).select("id", F.array(F.col("id").cast("double")).alias("scaled"))
+    spark.sparkContext.setJobGroup("neighbors", "neighbors")
+    assert minority_neighbors(df, k=2, block_rows=16).count() == 96
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    stages = {stage for job in tracker.getJobIdsForGroup("neighbors") for stage in tracker.getJobInfo(job).stageIds}
+    assert 9 in {info.numTasks for info in map(tracker.getStageInfo, stages) if info}
+
+
 def test_minority_neighbors_match_brute_force(spark):
     pts = _points(60, 5, 1)
     pts[10] = pts[11]  # an exact tie in distance to others
